@@ -103,7 +103,11 @@ def enriched_token_scores(final: DataFrame, base_lexicon: DataFrame, lemmas: Dat
     else ``alpha*b + (1-alpha)*l``; boost and flip then apply.  A token is a
     hit if either lexicon knows it, class 'other' included.
     """
-    with_base = base_scores(final, base_lexicon, lemmas)
+    return blend_scores(base_scores(final, base_lexicon, lemmas), learned, alpha)
+
+
+def blend_scores(with_base: DataFrame, learned: DataFrame, alpha: float = 0.5) -> DataFrame:
+    """Blend tokens' ``base`` score with ``learned`` (``period, word, score``); see :func:`enriched_token_scores`."""
     learn = learned.select("period", "word", F.col("score").alias("_l"))
     j = with_base.join(learn, ["period", "word"], "left")
     b = F.coalesce(F.col("base"), F.lit(0.0))

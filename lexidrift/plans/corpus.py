@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from lexidrift.config import DEFAULT, Thresholds
 from lexidrift.operators import dictionaries as D
 from lexidrift.operators import scoring as S
 from lexidrift.operators import tokens as T
-from lexidrift.session import DEFAULT_BROADCAST_ROWS, fits
+from lexidrift.session import DEFAULT_BROADCAST_ROWS, ensure_checkpoint_dir, fits
 from lexidrift.sources.posts import deduplicate_posts, with_period
 from lexidrift.sources.resources import Resources
 from lexidrift.sources.tables import read_posts_table
@@ -26,11 +27,31 @@ class Corpus:
     """Posts plus resources, with every stage of the analysis as a lazily built DataFrame."""
 
     def __init__(self, posts: DataFrame, resources: Resources, thresholds: Thresholds = DEFAULT,
-                 deduplicated: bool = False):
+                 deduplicated: bool = False, materialize: bool = True):
         self.raw_posts = posts
         self.resources = resources
         self.t = thresholds
         self._deduplicated = deduplicated
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a stage that several later stages read.
+
+        The stage is written once to the shared checkpoint folder; later
+        stages read it back instead of recomputing its lineage, the plans
+        built on it stay small, and a lost executor costs a re-read, not a
+        recomputation from the raw posts.  The stage's partitioning by
+        ``post_id`` is kept.
+        """
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        # Persisted first so the checkpoint writes the rows the count computes
+        # instead of computing them a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = df.checkpoint(eager=True)
+        df.unpersist()
+        return kept
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT) -> "Corpus":
@@ -53,12 +74,12 @@ class Corpus:
     # Tokens --------------------------------------------------------------
     @cached_property
     def tokens(self) -> DataFrame:
-        return T.tag_pos(self.dated, self.resources.tag_table())
+        return self._keep(T.tag_pos(self.dated, self.resources.tag_table()))
 
     @cached_property
     def gate(self) -> DataFrame:
-        return T.dictionary_gate(self.dated, self.tokens, self.resources.word_list("dictionary"),
-                                 self.t.min_dictionary_words)
+        return self._keep(T.dictionary_gate(self.dated, self.tokens, self.resources.word_list("dictionary"),
+                                            self.t.min_dictionary_words))
 
     @cached_property
     def length_ok(self) -> DataFrame:
@@ -70,7 +91,7 @@ class Corpus:
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return T.prune_rare_words(self.length_ok, self.frequencies, self.t.min_word_count)
+        return self._keep(T.prune_rare_words(self.length_ok, self.frequencies, self.t.min_word_count))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -97,7 +118,7 @@ class Corpus:
 
     @cached_property
     def marked(self) -> DataFrame:
-        return T.mark_stop_words(self.negated, self.resources.word_list("stop_words"))
+        return self._keep(T.mark_stop_words(self.negated, self.resources.word_list("stop_words")))
 
     @cached_property
     def final(self) -> DataFrame:
@@ -106,16 +127,16 @@ class Corpus:
 
     @cached_property
     def reasons(self) -> DataFrame:
-        return T.require_min_tokens(self.gate, self.pruned, self.marked, self.t.min_final_tokens)
+        return self._keep(T.require_min_tokens(self.gate, self.pruned, self.marked, self.t.min_final_tokens))
 
     # Scores --------------------------------------------------------------
     @cached_property
     def token_scores(self) -> DataFrame:
-        return S.score_tokens(self.final, self.resources.base_lexicon(), self.corpus_lemmas)
+        return self._keep(S.score_tokens(self.final, self.resources.base_lexicon(), self.corpus_lemmas))
 
     @cached_property
     def scored(self) -> DataFrame:
-        return S.score_posts(self.reasons, self.token_scores, self.t.score_decimals)
+        return self._keep(S.score_posts(self.reasons, self.token_scores, self.t.score_decimals))
 
     def enriched(self, learned: DataFrame) -> DataFrame:
         """Posts re-scored with ``learned`` (``period, word, score``) blended into the base scores."""
