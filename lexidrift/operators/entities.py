@@ -33,13 +33,15 @@ def tag_entities(tokens: DataFrame, gazetteer: DataFrame, max_words: int) -> Dat
     g = normalize_gazetteer(gazetteer)
     w = Window.partitionBy("post_id").orderBy("idx")
     # The phrase of k words starting at each token (null when the post ends sooner).
+    nexts = tokens.select("post_id", "idx", "word", *[F.lead("word", i).over(w).alias(f"_next{i}")
+                                                     for i in range(1, max_words)])
     grams = []
     for k in range(1, max_words + 1):
-        following = [F.lead("word", i).over(w) for i in range(1, k)]
+        following = [F.col(f"_next{i}") for i in range(1, k)]
         complete = following[-1].isNotNull() if following else F.lit(True)
         grams.append(F.struct(F.lit(k).alias("n_words"),
                               F.when(complete, F.concat_ws(" ", F.col("word"), *following)).alias("phrase")))
-    with_grams = tokens.select("post_id", "idx", "word", F.explode(F.array(*grams)).alias("_g")).select(
+    with_grams = nexts.select("post_id", "idx", "word", F.explode(F.array(*grams)).alias("_g")).select(
         "post_id", "idx", "word", "_g.n_words", "_g.phrase"
     )
     matched = with_grams.filter(F.col("phrase").isNotNull()).join(bounded_broadcast(g), ["phrase", "n_words"], "left")
