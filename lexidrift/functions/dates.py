@@ -28,18 +28,19 @@ def parse_post_date(col: Column) -> Column:
     """UTC timestamp of a source date string, or null if it is in neither form or impossible.
 
     Forms: ``EEE MMM dd HH:mm:ss zzz yyyy`` with zone PST, PDT or +0000, and
-    ``yyyy-MM-ddTHH:mm:ssZ``; surrounding white space is ignored.
+    ``yyyy-MM-ddTHH:mm:ssZ``; surrounding white space is ignored.  Each form
+    is recognised by one full-match test; its fields sit at fixed positions,
+    so they are cut out with ``substring`` rather than further regex work.
     """
     s = F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.regexp_extract(s, LONG_FORM, 1))
-    offset = F.coalesce(*[
-        F.when(F.regexp_extract(s, LONG_FORM, 4) == zone, F.lit(off)) for zone, off in ZONE_OFFSETS.items()
-    ])
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.substring(s, 5, 3))
+    zone = F.substring(s, F.lit(21), F.length(s) - 25)
+    offset = F.coalesce(*[F.when(zone == z, F.lit(off)) for z, off in ZONE_OFFSETS.items()])
     long_text = F.concat(
-        F.regexp_extract(s, LONG_FORM, 5), F.lit("-"), F.lpad(month_no.cast("string"), 2, "0"), F.lit("-"),
-        F.regexp_extract(s, LONG_FORM, 2), F.lit("T"), F.regexp_extract(s, LONG_FORM, 3), offset,
+        F.substring(s, -4, 4), F.lit("-"), F.lpad(month_no.cast("string"), 2, "0"), F.lit("-"),
+        F.substring(s, 9, 2), F.lit("T"), F.substring(s, 12, 8), offset,
     )
-    iso_text = F.concat(F.regexp_extract(s, ISO_FORM, 1), F.lit("T"), F.regexp_extract(s, ISO_FORM, 2), F.lit("Z"))
+    iso_text = F.concat(F.substring(s, 1, 19), F.lit("Z"))
     text = F.when(s.rlike(LONG_FORM), long_text).when(s.rlike(ISO_FORM), iso_text)
     return F.try_to_timestamp(text, F.lit(_STAMP))
 
