@@ -25,10 +25,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lexidrift.llm.components import connected_components
 from lexidrift.llm.storage import RunFolder
-from lexidrift.llm.words import BATCH_BYTES, text_column
+from lexidrift.llm.words import text_column
 
 # Nodes on each side of a tile.  Small tiles spread a large group over many tasks.
 TILE_NODES = 128
@@ -108,23 +109,38 @@ def part_keys(hashes: np.ndarray, bands: SizeBands) -> np.ndarray:
 
 
 def _hash_texts(size: int, percent: int):
+    """Size, digest and part keys of each text's set."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                        ("hashes", pa.binary()), ("keys", pa.list_(pa.int64()))])
+                        ("keys", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, rows, held = SizeBands(percent), [], 0
+        bands = SizeBands(percent)
         for batch in batches:
+            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_column(batch), strict=True):
                 hashes = ngram_hashes(text, size)
-                raw = hashes.tobytes()
-                rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(raw) if raw else None, raw,
-                             part_keys(hashes, bands)))
-                held += len(raw)
-                if held > BATCH_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                    rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                rows.append((doc_id, len(hashes), _set_key(hashes), part_keys(hashes, bands)))
+            if rows:
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    return run
+
+
+def _set_key(hashes: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None
+
+
+def _fill_sets(size: int):
+    """Replace the text of each candidate by its set; rows of another text under the same id are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                sets = [ngram_hashes(text, size) for text in text_column(part)]
+                same = pa.array([_set_key(s) == key for s, key in zip(sets, part.column("set_key").to_pylist(), strict=True)], pa.bool_())
+                filled = part.set_column(part.schema.get_field_index("text"), "text", pa.array([s.tobytes() for s in sets], pa.binary()))
+                yield filled.filter(same)
 
     return run
 
@@ -164,6 +180,7 @@ def similar_in_tile(sets: list[np.ndarray], percent: int, side: np.ndarray | Non
 
 def _match_tile(percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.drop_duplicates(["node", "set_key"])
         sets = [np.frombuffer(h, np.uint64) for h in tile["hashes"]]
         copies = tile["copies"].to_numpy()
         parent, links = list(range(len(sets))), np.zeros(len(sets), np.int64)
@@ -226,7 +243,7 @@ def jaccard_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     folder = RunFolder(docs.sparkSession, "jaccard-join")
     sets = folder.keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _hash_texts(size, percent),
-        "doc_id long, n_shingles long, set_key binary, hashes binary, keys array<long>"), "sets")
+        "doc_id long, n_shingles long, set_key binary, keys array<long>"), "sets")
 
     # One node per distinct set, named by its smallest doc_id.
     named = sets.filter("set_key is not null and doc_id is not null")
@@ -243,10 +260,12 @@ def jaccard_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     members = groups.withColumnRenamed("component", "grp").join(nodes, "node")
     tiles = _tiles(members.select("node", "grp", "n_shingles"), folder, percent)
     wanted = folder.keep(tiles.join(nodes.select("node", "copies", "set_key"), "node"), "wanted")
-    filled = (sets.select(F.col("doc_id").alias("node"), "set_key", "hashes").join(wanted, ["node", "set_key"])
-              .dropDuplicates(["node", "set_key"])
-              .select("node", "copies", "hashes", "grp", F.explode("tiles").alias("tile"))
-              .select("node", "copies", "hashes", "grp", "tile.*"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(
+        wanted.hint("merge"), "node")  # candidates grow with the documents, so they are never sent to every task
+    schema = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in texts.schema])
+    filled = (texts.mapInArrow(_fill_sets(size), schema)
+              .select("node", "set_key", "copies", F.col("text").alias("hashes"), "grp", F.explode("tiles").alias("tile"))
+              .select("node", "set_key", "copies", "hashes", "grp", "tile.*"))
     found = folder.keep(filled.groupBy("grp", "band_a", "block_a", "band_b", "block_b").applyInPandas(
         _match_tile(percent), "a long, b long, links long"), "links")
 

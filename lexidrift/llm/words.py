@@ -14,9 +14,6 @@ _KEEP = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz") | frozenset(range(0x8
 _UPPER = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _ALPHANUMERIC = bytes(b if b in _KEEP else b + 32 if b in _UPPER else 0x20 for b in range(256))
 
-# A task hands results to Spark in record batches of about this many bytes.
-BATCH_BYTES = 16 << 20
-
 
 def spaced_words(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, as written."""
