@@ -14,10 +14,13 @@ rank directory (uint64 values).  Every section is padded to 8 bytes.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,9 @@ BLOCK_BITS = 512
 END_ID = 0
 # A file is closed once it holds this many ids.
 FILE_IDS = 4 << 20
-# Texts given to the tokenizer at once, by characters.
-ENCODE_CHARS = 1 << 18
+# Words whose ids a process remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 256
 
 
 def _padded(array: np.ndarray) -> bytes:
@@ -115,14 +119,71 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _write_files(tokenizer_json: str, target: str):
-    schema = pa.schema([("part", pa.int64()), ("seq", pa.int64()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
+class Encoder:
+    """Token ids of whole texts, with a memory for words.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A byte-level tokenizer never joins characters across the start of a space that
+    precedes other text.  Such texts are cut there and each distinct word is encoded
+    once; the ids are those of the whole text.  Texts with runs of spaces, and texts for
+    other kinds of tokenizers, are encoded as they are.
+    """
+
+    _OTHER_SPACE = re.compile(r" (?:\s|$)")
+    _ANY_SPACE = re.compile(r"\s")
+
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        parts = json.loads(tokenizer_json)
+        before = parts.get("pre_tokenizer") or {}
+        self._line_end = self._ids("\n")
+        self._by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+                         and not parts.get("normalizer") and len(self._line_end) == 1
+                         and not any(self._ANY_SPACE.search(t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
+                                     for t in parts.get("added_tokens", [])))
+        self._known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words in one go, one per line; a line end is a token of its own."""
+        plain = [w for w in words if not self._ANY_SPACE.search(w)]
+        for w in words.difference(plain):
+            self._known[w] = self._ids(" " + w).tobytes()
+        if plain:
+            ids = self._ids("\n".join([" " + w for w in plain]))
+            ends = [*np.flatnonzero(ids == self._line_end[0]).tolist(), len(ids)]
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends, strict=True):
+                self._known[word] = raw[4 * start:4 * end]
+                start = end + 1
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        whole = [not self._by_word or bool(self._OTHER_SPACE.search(text)) for text in texts]
+        words = [[] if as_is else text.split(" ") for text, as_is in zip(texts, whole, strict=True)]
+        firsts = [w.pop(0) if w else "" for w in words]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {}
+        self._learn(set().union(*words) - self._known.keys())
+        return [self._ids(text) if as_is else np.frombuffer(
+                    b"".join([self._ids(first).tobytes(), *map(self._known.__getitem__, rest)]), "<u4")
+                for text, as_is, first, rest in zip(texts, whole, firsts, words, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """The encoder of this process: tasks that run one after another share its memory."""
+    return Encoder(tokenizer_json)
+
+
+def _write_files(tokenizer_json: str, target: str):
+    schema = pa.schema([("part", pa.int64()), ("seq", pa.int64()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_of(tokenizer_json)
         store, folder = _open(target)
         part, seq = TaskContext.get().partitionId(), 0
         docs: list[int] = []
@@ -139,11 +200,12 @@ def _write_files(tokenizer_json: str, target: str):
 
         held = 0
         for batch in batches:
-            for doc_id, texts in _in_chunks(batch):
-                for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    ids.append(np.array([*found.ids, END_ID], np.uint32))
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                docs += part.column("doc_id").to_pylist()
+                for found in encoder.encode([text or "" for text in part.column("text").to_pylist()]):
+                    ids.append(np.append(found, np.uint32(END_ID)))
                     held += len(ids[-1])
-                docs += doc_id
                 if held >= FILE_IDS:
                     yield close()
                     docs, ids, held, seq = [], [], 0, seq + 1
@@ -153,19 +215,6 @@ def _write_files(tokenizer_json: str, target: str):
     return run, "part long, seq long, path string, n_docs long, n_ids long"
 
 
-def _in_chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str]]]:
-    doc_ids, texts, held = [], [], 0
-    for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-        doc_ids.append(doc_id.as_py())
-        texts.append(text.as_py() or "")
-        held += len(texts[-1])
-        if held >= ENCODE_CHARS:
-            yield doc_ids, texts
-            doc_ids, texts, held = [], [], 0
-    if doc_ids:
-        yield doc_ids, texts
-
-
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: RunFolder) -> DataFrame:
     """Encode every text and write the ids in ascending ``doc_id`` order.
 
