@@ -1,45 +1,52 @@
 """Score documents by the cross-entropy difference of two language models.
 
 A bigram model of a target corpus and one of the whole corpus share a vocabulary
-(the words that several target documents use), their order and their smoothing.  A document's score is its loss per token under
-the target model minus that under the background model: the lower, the more it
-reads like the target.  Both models leave out the document that is being scored, so
-that documents of the target corpus do not look typical because they were counted.
-
-Tokens are numbered by the vocabulary, so a bigram is one integer.  Counting groups
-bigrams after each task has added up its own; scoring joins the bigrams of each
-document with the table of counts and adds up the losses per document.
+(the words that most target documents use), their order and their smoothing.  A
+document's score is its loss per token under the target model minus that under the
+background model: the lower, the more it reads like the target.  Both models leave
+out the document that is being scored, so that documents of the target corpus do not
+look typical because they were counted.
+
+All texts are counted.  The counts of the most frequent bigrams then go to every task,
+a table of at most ``MODEL_BIGRAMS`` rows; rarer ones are estimated from their words.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexidrift.llm.annotate import annotate_texts
 from lexidrift.llm.storage import RunFolder
 from lexidrift.llm.words import alphanumeric_words, text_column
 
-# The vocabulary holds the words that most target documents use; all others are one token, so no token is lost.
-VOCABULARY = 50_000
+# Words outside the vocabulary are one token, so no token is lost.
+VOCABULARY = 8_000
 MIN_DOCUMENTS = 2
+MODEL_BIGRAMS = 2_000_000
 BOUNDARY, OTHER, FIRST_WORD = 0, 1, 2
-# Weight of the unigram estimate, in observations.
+# Weight of the estimate from words alone, in observations.
 SMOOTHING = 50.0
 MODELS = ("target", "background")
-ROWS_AT_ONCE = 512
+# Bigrams that a task adds up before it hands them on.
+BIGRAMS_AT_ONCE = 4 << 20
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter = Counter()
     for batch in batches:
-        counts: Counter = Counter()
         for text in text_column(batch):
             counts.update(set(alphanumeric_words(text)))
-        yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+        if len(counts) > BIGRAMS_AT_ONCE // 8:
+            yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+            counts = Counter()
+    yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
 
 def fit_vocabulary(target: DataFrame, size: int = VOCABULARY) -> list[bytes]:
@@ -52,7 +59,7 @@ def fit_vocabulary(target: DataFrame, size: int = VOCABULARY) -> list[bytes]:
     return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
-def _bigrams(text: bytes | None, ids: dict[bytes, int], width: int) -> np.ndarray:
+def bigrams_of(text: bytes | None, ids: dict[bytes, int], width: int) -> np.ndarray:
     """Bigrams of a text with a boundary token at both ends; ``first * width + second``."""
     words = alphanumeric_words(text)
     tokens = np.zeros(len(words) + 2, np.int64)
@@ -60,106 +67,110 @@ def _bigrams(text: bytes | None, ids: dict[bytes, int], width: int) -> np.ndarra
     return tokens[:-1] * width + tokens[1:]
 
 
-def _count_bigrams(vocabulary):
-    """Bigrams with their counts in all texts and in target texts, added up for each batch."""
+def _count_bigrams(words: list[bytes]):
+    """Bigrams with their counts in all texts and in target texts, added up within a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = {w: k + FIRST_WORD for k, w in enumerate(vocabulary.value)}
-        width = len(ids) + FIRST_WORD
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                texts = [_bigrams(t, ids, width) for t in text_column(part)]
-                in_target = np.repeat(np.array(part.column("is_target").to_pylist(), np.int64), [len(b) for b in texts])
-                bigrams, place, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"bigram": bigrams, "target": np.bincount(place, in_target).astype(np.int64),
-                                                  "background": n.astype(np.int64)})
-
-    return run
-
-
-def _own_counts(bigrams: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Distinct bigrams of a text with their count and the counts of their first and second token."""
-    distinct, n = np.unique(bigrams, return_counts=True)
-    found = [distinct, n]
-    for token, every in ((distinct // width, bigrams // width), (distinct % width, bigrams % width)):
-        tokens, counts = np.unique(every, return_counts=True)
-        found.append(counts[np.searchsorted(tokens, token)])
-    return tuple(found)
+        ids = {w: k + FIRST_WORD for k, w in enumerate(words)}
+        width = len(words) + FIRST_WORD
+        held: list[np.ndarray] = []
+        in_target: list[np.ndarray] = []
 
+        def added_up() -> pa.RecordBatch:
+            bigrams, place, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+            return pa.RecordBatch.from_pydict({"bigram": bigrams, "background": n.astype(np.int64),
+                                               "target": np.bincount(place, np.concatenate(in_target)).astype(np.int64)})
 
-def _document_bigrams(vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = {w: k + FIRST_WORD for k, w in enumerate(vocabulary.value)}
-        width = len(ids) + FIRST_WORD
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                found = [_own_counts(_bigrams(t, ids, width), width) for t in text_column(part)]
-                sizes = [len(f[0]) for f in found]
-                bigram, n, first, second = (np.concatenate(c) for c in zip(*found, strict=True))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": np.repeat(np.array(part.column("doc_id").to_pylist(), np.int64), sizes),
-                    "own": np.repeat(np.array(part.column("is_target").to_pylist(), np.int32), sizes),
-                    "bigram": bigram, "n": n.astype(np.int32), "n_first": first.astype(np.int32), "n_second": second.astype(np.int32)})
+            for text, is_target in zip(text_column(batch), batch.column("is_target").to_pylist(), strict=True):
+                held.append(bigrams_of(text, ids, width))
+                in_target.append(np.full(len(held[-1]), is_target))
+            if sum(map(len, held)) > BIGRAMS_AT_ONCE:
+                yield added_up()
+                held, in_target = [], []
+        if held:
+            yield added_up()
 
     return run
 
 
-def _with_token_counts(width: int, firsts, seconds):
-    """Add to each bigram how often its tokens come first and second in either corpus."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bigram = batch.column("bigram").to_numpy()
-            columns = {"bigram": batch.column("bigram")}
+@dataclass(frozen=True)
+class BigramModels:
+    """Counts of both models.  ``kept`` has the sorted bigrams with counts of their own."""
+
+    words: list[bytes]
+    kept: np.ndarray
+    counts: dict[str, np.ndarray]
+    unigrams: dict[str, np.ndarray]
+
+    def scorer(self):
+        """A function from a text and whether it is in the target to its tokens and its loss per token under each model."""
+        width = len(self.words) + FIRST_WORD
+        ids = {w: k + FIRST_WORD for k, w in enumerate(self.words)}
+        contexts = {m: np.bincount(self.kept // width, self.counts[m], width) for m in MODELS}
+        totals = {m: self.unigrams[m].sum() for m in MODELS}
+
+        def score(text: bytes | None, in_target: bool) -> tuple[int, float, float]:
+            bigrams, n = np.unique(bigrams_of(text, ids, width), return_counts=True)
+            first, second = bigrams // width, bigrams % width
+            place = np.minimum(np.searchsorted(self.kept, bigrams), max(0, len(self.kept) - 1))
+            known = self.kept[place] == bigrams if len(self.kept) else np.zeros(len(bigrams), bool)
+            own = np.where(known, n, 0)
+            own_context = np.bincount(first, own, width)[first]
+            own_second = np.bincount(second, n, width)[second]
+            tokens = int(n.sum())
+            losses = []
             for model in MODELS:
-                columns |= {model: batch.column(model), f"{model}_first": firsts.value[model][bigram // width],
-                            f"{model}_second": seconds.value[model][bigram % width]}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return run
-
+                out = 1 if model == "background" or in_target else 0
+                unigram = (self.unigrams[model][second] - out * own_second + 1.0) / (totals[model] - out * tokens + width)
+                seen = np.where(known, self.counts[model][place], 0) - out * own if len(self.kept) else 0
+                chance = (seen + SMOOTHING * unigram) / (contexts[model][first] - out * own_context + SMOOTHING)
+                losses.append(float(-(n @ np.log(chance)) / tokens))
+            return tokens, *losses
 
-def _loss(model: str, own, tokens: int, width: int):
-    """Negative log-probability of the second token after the first, without the document's ``own`` counts."""
-    unigram = (F.col(f"{model}_second") - own * F.col("n_second") + 1.0) / F.lit(float(tokens + width))
-    return -F.log((F.col(model) - own * F.col("n") + SMOOTHING * unigram)
-                  / (F.col(f"{model}_first") - own * F.col("n_first") + SMOOTHING))
+        return score
 
 
-def score_cross_entropy(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame:
+def fit_models(docs: DataFrame, folder: RunFolder, vocabulary: int = VOCABULARY, bigrams: int = MODEL_BIGRAMS) -> BigramModels:
+    """Count all texts of ``docs`` (``text``, ``is_target``)."""
+    words = fit_vocabulary(docs.filter("is_target"), vocabulary)
+    width = len(words) + FIRST_WORD
+    counts = folder.keep(docs.select("text", "is_target").mapInArrow(_count_bigrams(words), "bigram long, background long, target long")
+                         .groupBy("bigram").agg(*[F.sum(m).alias(m) for m in MODELS]), "bigrams")
+    # The lowest count at which the bigrams still fit in the model.
+    room, lowest = bigrams, 1
+    for r in counts.groupBy("background").count().orderBy(F.desc("background")).toLocalIterator():
+        room -= r["count"]
+        if room < 0:
+            lowest = r["background"] + 1
+            break
+    kept = counts.filter(F.col("background") >= lowest).toArrow()
+    order = np.argsort(kept["bigram"].to_numpy())
+    unigrams = {m: np.zeros(width, np.int64) for m in MODELS}
+    for r in counts.groupBy((F.col("bigram") % width).cast("int").alias("token")).agg(*[F.sum(m).alias(m) for m in MODELS]).collect():
+        for m in MODELS:
+            unigrams[m][r["token"]] = r[m]
+    return BigramModels(words, kept["bigram"].to_numpy()[order], {m: kept[m].to_numpy()[order] for m in MODELS}, unigrams)
+
+
+def score_cross_entropy(docs: DataFrame, vocabulary: int = VOCABULARY, bigrams: int = MODEL_BIGRAMS) -> DataFrame:
     """Score every document of ``docs`` against those of its rows where ``is_target`` is true.
 
-    Returns a row per distinct ``doc_id``: ``n_tokens`` (words and an end token),
+    Returns a row per input row: ``doc_id``, ``n_tokens`` (words and an end token),
     ``target_loss`` and ``background_loss`` (nats per token) and ``score``, their
-    difference.  The background model counts all of ``docs``.  A text without words is
-    scored on its end token alone.  Rows that share a ``doc_id`` are scored one by one and
-    averaged by length; rows without one are counted but not scored.
+    difference.  The background model counts all of ``docs``.  A null, empty or wordless
+    text is scored on its end token alone.
     """
-    spark = docs.sparkSession
-    folder = RunFolder(spark, "lm-scoring")
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    words = fit_vocabulary(docs.filter("is_target"), vocabulary_size)
-    width = len(words) + FIRST_WORD
-    vocabulary = spark.sparkContext.broadcast(words)
-    counts = folder.keep(docs.mapInArrow(_count_bigrams(vocabulary), "bigram long, target long, background long")
-                         .groupBy("bigram").agg(*[F.sum(m).alias(m) for m in MODELS]), "bigrams")
+    docs = docs.select("doc_id", F.col("text").cast("string"), F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    models = docs.sparkSession.sparkContext.broadcast(fit_models(docs, RunFolder(docs.sparkSession, "lm-scoring"), vocabulary, bigrams))
 
-    def totals(token) -> dict[str, np.ndarray]:
-        found = {model: np.zeros(width, np.int64) for model in MODELS}
-        for r in counts.groupBy(token.cast("int").alias("token")).agg(*[F.sum(m).alias(m) for m in MODELS]).collect():
-            for model in MODELS:
-                found[model][r["token"]] = r[model]
-        return found
-
-    first, second = totals(F.floor(F.col("bigram") / width)), totals(F.col("bigram") % width)
-    fields = ", ".join(f"{m} long, {m}_first long, {m}_second long" for m in MODELS)
-    known = folder.keep(counts.mapInArrow(_with_token_counts(
-        width, spark.sparkContext.broadcast(first), spark.sparkContext.broadcast(second)), f"bigram long, {fields}"), "counts")
-    held = docs.filter("doc_id is not null").mapInArrow(
-        _document_bigrams(vocabulary), "doc_id long, own int, bigram long, n int, n_first int, n_second int")
-    losses = {"target": _loss("target", F.col("own"), int(second["target"].sum()), width),
-              "background": _loss("background", F.lit(1), int(second["background"].sum()), width)}
-    return (held.join(known, "bigram").select("doc_id", "n", *[(F.col("n") * loss).alias(m) for m, loss in losses.items()])
-            .groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), *[F.sum(m).alias(m) for m in MODELS])
-            .select("doc_id", "n_tokens", *[(F.col(m) / F.col("n_tokens")).alias(f"{m}_loss") for m in MODELS],
-                    ((F.col("target") - F.col("background")) / F.col("n_tokens")).alias("score")))
+    def prepare(in_target: bool):
+        def start():
+            score = models.value.scorer()
+            return lambda text: score(text, in_target)
+
+        return start
+
+    fields = [("n_tokens", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64())]
+    parts = [annotate_texts(docs.filter(F.col("is_target") == side), prepare(side), fields, ["doc_id"]) for side in (True, False)]
+    return parts[0].unionByName(parts[1]).select(
+        "document.doc_id", "found.*", (F.col("found.target_loss") - F.col("found.background_loss")).alias("score"))
