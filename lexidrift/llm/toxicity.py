@@ -43,7 +43,8 @@ PREFIX_LENGTHS = (4, 5, 6)
 MIN_EVIDENCE = 20.0
 MIN_SHARE = 0.8
 MAX_ENTRIES = 20_000
-FIT_ROWS = 20_000
+# Labelled texts to learn from.
+FIT_ROWS = 30_000
 
 
 def fold(text: bytes | None) -> str:
@@ -158,11 +159,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn a model from ``labelled`` (``text``, ``toxic`` 0 or 1; other rows are ignored).
 
-    Entries are counted over all rows.  Those that hold with strong evidence for toxic
-    texts form the lexicon (at most ``MAX_ENTRIES``, best first).  Two-word phrases with
-    an entry in them that occur almost only in clean texts become exceptions.  The curve
-    is fitted on up to ``FIT_ROWS`` rows, chosen by hash.  Without toxic rows the lexicon
-    is empty and every text gets the same low score.
+    Entries with strong evidence for toxic texts form the lexicon (at most ``MAX_ENTRIES``,
+    best first).  Two-word phrases with an entry in them that occur almost only in clean
+    texts become exceptions.  The rows to learn from should be of a bounded number, as
+    ``learnable_labels`` makes them: the curve is fitted on the driver, from three numbers a
+    row.  Without toxic rows the lexicon is empty and every text gets the same low score.
     """
     folder = RunFolder(labelled.sparkSession, "toxicity")
     rows = folder.keep(labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int"))
@@ -193,8 +194,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     def prepare():
         return lambda text: model.evidence(fold(text))
 
-    sample = rows.orderBy(F.xxhash64("text", F.lit(1)), "toxic").limit(FIT_ROWS)
-    fitted = np.array(annotate_texts(sample, prepare, [("total", pa.float64()), ("dense", pa.float64())], ["toxic"])
+    fitted = np.array(annotate_texts(rows, prepare, [("total", pa.float64()), ("dense", pa.float64())], ["toxic"])
                       .select("document.toxic", "found.total", "found.dense").toPandas(), float)
     model.curve = tuple(float(b) for b in _logistic(fitted[:, 1:], fitted[:, 0]))
     return model
@@ -212,10 +212,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: list[str] | Non
     return annotate_texts(docs, prepare, [("score", pa.float64())], carry).select("document", "found.score")
 
 
-def learnable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts to learn from: a third of all ids, by checksum, is held out."""
-    known = labels.select("doc_id", "toxic").filter(~is_held_out(F.col("doc_id")))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def learnable_labels(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """Labelled texts to learn from: at most ``rows``, chosen by hash.  A third of all ids, by checksum, is held out."""
+    known = (labels.filter("toxic in (0, 1)").select("doc_id", "toxic").filter(~is_held_out(F.col("doc_id")))
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
 
 
 def is_held_out(doc_id):
