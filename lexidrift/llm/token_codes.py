@@ -116,7 +116,8 @@ class TokenFile:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    # Hadoop writes local paths as file:/folder.
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
 class Encoder:
@@ -201,9 +202,9 @@ def _write_files(tokenizer_json: str, target: str):
         held = 0
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                docs += part.column("doc_id").to_pylist()
-                for found in encoder.encode([text or "" for text in part.column("text").to_pylist()]):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                docs += rows.column("doc_id").to_pylist()
+                for found in encoder.encode([text or "" for text in rows.column("text").to_pylist()]):
                     ids.append(np.append(found, np.uint32(END_ID)))
                     held += len(ids[-1])
                 if held >= FILE_IDS:
