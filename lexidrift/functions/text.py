@@ -28,7 +28,7 @@ SYMBOLS = r"[^a-zA-Z0-9\s]+"
 # A letter a-z repeated three or more times.
 ELONGATION = r"([a-z])\1{2,}"
 # The re-/pre- prefixes that are cut from words, and the test for a prefixed token.
-PREFIX_RUN = r"(\b(re|pre|Pre|Re)+-)+"
+PREFIX_RUN = r"(?:\b(?:[Pp]re|[Rr]e)+-)+"
 PREFIXED_TOKEN = r"^(re|pre|Re|Pre)-"
 # Word characters of the tokenizer: lower-case ASCII letters, digits and apostrophe.
 TOKEN = r"[a-z0-9']+"

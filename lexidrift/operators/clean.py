@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from lexidrift.functions import text as X
 
 
-def normalize_text(current: DataFrame) -> DataFrame:
-    """``post_id, clean_text, is_blank``: lower-cased, white space collapsed and trimmed."""
+def normalized_columns() -> dict[str, Column]:
+    """``clean_text`` (lower-cased, white space collapsed and trimmed) and ``is_blank`` of ``text``."""
     clean = X.normalize(F.col("text"))
-    return current.select("post_id", clean.alias("clean_text"), (clean == "").alias("is_blank"))
+    return {"clean_text": clean, "is_blank": clean == ""}
+
+
+def normalize_text(current: DataFrame) -> DataFrame:
+    """``post_id, clean_text, is_blank`` of each post."""
+    return current.select("post_id", *[e.alias(n) for n, e in normalized_columns().items()])
 
 
 def strip_social_markup(norm: DataFrame) -> DataFrame:
@@ -164,11 +169,14 @@ def slang_stats(norm: DataFrame, slang: DataFrame) -> DataFrame:
 # Two-pass cleaning ---------------------------------------------------------
 
 def _resplit(t: DataFrame) -> DataFrame:
-    """Split tokens that a rule turned into several words, extending their position path."""
+    """Split tokens that a rule turned into several words, extending their position path.
+
+    A token that a rule emptied stays if it carries a slang hit.
+    """
     cols = [c for c in t.columns if c not in ("tok", "path", "hit1", "hit2")]
     out = t.select(*cols, "path", "hit1", "hit2",
                    F.posexplode(F.split(X.squeeze(F.col("tok")), " ")).alias("_sub", "tok"))
-    out = out.filter(F.col("tok") != "")
+    out = out.filter((F.col("tok") != "") | ((F.col("_sub") == 0) & F.coalesce("hit1", "hit2").isNotNull()))
     return out.select(
         *cols, F.concat("path", F.array("_sub")).alias("path"),
         F.when(F.col("_sub") == 0, F.col("hit1")).alias("hit1"),
@@ -230,7 +238,7 @@ def clean_posts(norm: DataFrame, slang: DataFrame, contractions: DataFrame, dict
     folded = t.groupBy("post_id").agg(F.array_sort(F.collect_list(F.struct("path", "tok", "hit1", "hit2"))).alias("_t"))
     folded = folded.select(
         "post_id",
-        F.array_join(F.transform("_t", lambda x: x["tok"]), " ").alias("clean_text"),
+        X.join_words(F.transform("_t", lambda x: x["tok"])).alias("clean_text"),
         F.filter(F.transform("_t", lambda x: x["hit1"]), lambda h: h.isNotNull()).alias("slang1"),
         F.filter(F.transform("_t", lambda x: x["hit2"]), lambda h: h.isNotNull()).alias("slang2"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexidrift.functions.tags import pos_class
 from lexidrift.functions.text import trim_white_space
-from lexidrift.session import bounded_broadcast
+from lexidrift.session import sized
 
 
 def normalize_gazetteer(gazetteer: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def tag_entities(tokens: DataFrame, gazetteer: DataFrame, max_words: int) -> Dat
     with_grams = nexts.select("post_id", "idx", "word", F.explode(F.array(*grams)).alias("_g")).select(
         "post_id", "idx", "word", "_g.n_words", "_g.phrase"
     )
-    matched = with_grams.filter(F.col("phrase").isNotNull()).join(bounded_broadcast(g), ["phrase", "n_words"], "left")
+    matched = with_grams.filter(F.col("phrase").isNotNull()).join(sized(g, "gazetteer"), ["phrase", "n_words"], "left")
     best = matched.groupBy("post_id", "idx", "word").agg(
         F.max(F.when(F.col("entity_class").isNotNull(), F.struct("n_words", "entity_class"))).alias("_m")
     )

@@ -91,9 +91,9 @@ def word_frequencies(tokens: DataFrame) -> DataFrame:
 def prune_rare_words(tokens: DataFrame, frequencies: DataFrame, min_count: int = 11) -> DataFrame:
     """Every token with its word's count in its period and whether it is frequent enough to keep.
 
-    The frequency table grows with the vocabulary, so no broadcast is forced:
-    adaptive execution broadcasts it when its measured size allows and falls
-    back to a shuffle join (with skew splitting for hot words) otherwise.
+    The frequency table grows with the vocabulary, so no broadcast is forced.
+    Pass one that is persisted or stored: an aggregate between the shuffle and the
+    join would keep adaptive execution from splitting hot words.
     """
     counts = frequencies.select("period", "word", F.col("n").alias("n_period"))
     return tokens.join(counts, ["period", "word"], "inner").withColumn(

@@ -1,23 +1,24 @@
 """One corpus of posts wired through every stage of the analysis.
 
 :class:`Corpus` builds each stage's DataFrame once, on first use, from the
-stages before it, so a report that needs scored posts and dictionaries
-shares one lazy plan.  Nothing is computed until an action runs.
+stages before it.  Stages that several others read are stored when they are
+first asked for; the rest stays a plan until an action runs.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexidrift.config import DEFAULT, Thresholds
+from lexidrift.functions.text import normalize
 from lexidrift.operators import dictionaries as D
 from lexidrift.operators import scoring as S
 from lexidrift.operators import tokens as T
-from lexidrift.session import DEFAULT_BROADCAST_ROWS, ensure_checkpoint_dir, fits
+from lexidrift.operators.clean import clean_posts
+from lexidrift.session import new_run_dir
 from lexidrift.sources.posts import deduplicate_posts, with_period
 from lexidrift.sources.resources import Resources
 from lexidrift.sources.tables import read_posts_table
@@ -27,36 +28,31 @@ class Corpus:
     """Posts plus resources, with every stage of the analysis as a lazily built DataFrame."""
 
     def __init__(self, posts: DataFrame, resources: Resources, thresholds: Thresholds = DEFAULT,
-                 deduplicated: bool = False, materialize: bool = True):
+                 deduplicated: bool = False, materialize: bool = True, clean: bool = False):
+        """With ``clean``, all stages from the tokens on read the cleaned text instead of the raw one."""
         self.raw_posts = posts
         self.resources = resources
         self.t = thresholds
         self._deduplicated = deduplicated
         self.materialize = materialize
+        self.clean = clean
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a stage that several later stages read.
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a stage that several later stages read, and return it as read back.
 
-        The stage is written once to the shared checkpoint folder; later
-        stages read it back instead of recomputing its lineage, the plans
-        built on it stay small, and a lost executor costs a re-read, not a
-        recomputation from the raw posts.  The stage's partitioning by
-        ``post_id`` is kept.
+        Later plans stay small, a lost executor costs a re-read, and Spark knows the
+        size of the table: joins broadcast it if it is small, and can split hot keys if not.
         """
         if not self.materialize:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        # Persisted first so the checkpoint writes the rows the count computes
-        # instead of computing them a second time.
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept = df.checkpoint(eager=True)
-        df.unpersist()
-        return kept
+        path = new_run_dir(df.sparkSession, f"corpus/{name}")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT) -> "Corpus":
+    def load(cls, spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT, clean: bool = False) -> "Corpus":
         """The corpus of the ``posts`` table in ``data_dir`` with the resources stored beside it."""
-        return cls(read_posts_table(spark, data_dir), Resources.load(spark, data_dir), thresholds)
+        return cls(read_posts_table(spark, data_dir), Resources.load(spark, data_dir), thresholds, clean=clean)
 
     # Posts ---------------------------------------------------------------
     @cached_property
@@ -69,17 +65,31 @@ class Corpus:
     @cached_property
     def dated(self) -> DataFrame:
         """Current posts with ``ts`` and ``period``."""
-        return with_period(self.current)
+        return self._keep(with_period(self.current), "posts")
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """Current posts after the two cleaning passes: clean text, hashtags and slang hits."""
+        norm = self.dated.select("post_id", "period", normalize(F.col("text")).alias("clean_text"))
+        lists = [self.resources.word_list(name) for name in ("slang", "contractions", "dictionary")]
+        return self._keep(clean_posts(norm, *lists), "clean_texts")
+
+    @cached_property
+    def texts(self) -> DataFrame:
+        """Dated posts with the text that the token chain reads."""
+        if not self.clean:
+            return self.dated
+        return self.dated.drop("text").join(self.cleaned.select("post_id", F.col("clean_text").alias("text")), "post_id")
 
     # Tokens --------------------------------------------------------------
     @cached_property
     def tokens(self) -> DataFrame:
-        return self._keep(T.tag_pos(self.dated, self.resources.tag_table()))
+        return self._keep(T.tag_pos(self.texts, self.resources.tag_table()), "tokens")
 
     @cached_property
     def gate(self) -> DataFrame:
-        return self._keep(T.dictionary_gate(self.dated, self.tokens, self.resources.word_list("dictionary"),
-                                            self.t.min_dictionary_words))
+        return self._keep(T.dictionary_gate(self.texts, self.tokens, self.resources.word_list("dictionary"),
+                                            self.t.min_dictionary_words), "gate")
 
     @cached_property
     def length_ok(self) -> DataFrame:
@@ -87,11 +97,12 @@ class Corpus:
 
     @cached_property
     def frequencies(self) -> DataFrame:
-        return T.word_frequencies(self.length_ok)
+        # Stored, so that joins with the tokens see a plain shuffle on this side and can split hot words.
+        return self._keep(T.word_frequencies(self.length_ok), "frequencies")
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return self._keep(T.prune_rare_words(self.length_ok, self.frequencies, self.t.min_word_count))
+        return self._keep(T.prune_rare_words(self.length_ok, self.frequencies, self.t.min_word_count), "pruned")
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -100,9 +111,7 @@ class Corpus:
     @cached_property
     def corpus_lemmas(self) -> DataFrame:
         """Lemma-table rows whose lemma differs from the word; never larger than the lemma lookup."""
-        lookup = self.resources.lemmas()
-        lem = T.corpus_lemmas(self.vocabulary, lookup)
-        return F.broadcast(lem) if fits(lookup, DEFAULT_BROADCAST_ROWS) else lem
+        return self._keep(T.corpus_lemmas(self.vocabulary, self.resources.lemmas()), "lemmas")
 
     @cached_property
     def lemmatized(self) -> DataFrame:
@@ -118,7 +127,7 @@ class Corpus:
 
     @cached_property
     def marked(self) -> DataFrame:
-        return self._keep(T.mark_stop_words(self.negated, self.resources.word_list("stop_words")))
+        return self._keep(T.mark_stop_words(self.negated, self.resources.word_list("stop_words")), "marked")
 
     @cached_property
     def final(self) -> DataFrame:
@@ -127,21 +136,21 @@ class Corpus:
 
     @cached_property
     def reasons(self) -> DataFrame:
-        return self._keep(T.require_min_tokens(self.gate, self.pruned, self.marked, self.t.min_final_tokens))
+        return T.require_min_tokens(self.gate, self.pruned, self.marked, self.t.min_final_tokens)
 
     # Scores --------------------------------------------------------------
     @cached_property
     def token_scores(self) -> DataFrame:
-        return self._keep(S.score_tokens(self.final, self.resources.base_lexicon(), self.corpus_lemmas))
+        return S.score_tokens(self.final, self.resources.base_lexicon(), self.corpus_lemmas)
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self._keep(S.score_posts(self.reasons, self.token_scores, self.t.score_decimals))
+        return S.score_posts(self.reasons, self.token_scores, self.t.score_decimals)
 
     def enriched(self, learned: DataFrame) -> DataFrame:
         """Posts re-scored with ``learned`` (``period, word, score``) blended into the base scores."""
         return S.score_posts_enriched(self.reasons, self.final, self.resources.base_lexicon(),
-                                      self.corpus_lemmas, learned, self.t.blend_alpha, self.t.score_decimals)
+                                      self.corpus_lemmas, self._keep(learned, "learned"), self.t.blend_alpha, self.t.score_decimals)
 
     # Dictionaries ----------------------------------------------------------
     @cached_property

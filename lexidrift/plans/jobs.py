@@ -31,10 +31,14 @@ def _corpus(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT
     return Corpus.load(spark, data_dir, thresholds)
 
 
+def _clean_corpus(spark: SparkSession, data_dir: str) -> Corpus:
+    """The corpus whose tokens come from cleaned text, for jobs that go from raw posts to results."""
+    return Corpus.load(spark, data_dir, clean=True)
+
+
 def _normalized(c: Corpus) -> DataFrame:
     """Normalised text of current posts, with their period."""
-    norm = C.normalize_text(c.current)
-    return norm.join(c.dated.select("post_id", "period"), "post_id")
+    return c.dated.select("post_id", "period", *[e.alias(n) for n, e in C.normalized_columns().items()])
 
 
 # Posts and the feed ---------------------------------------------------------
@@ -288,7 +292,7 @@ def require_min_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw posts to final tokens and rejection reasons, one row per post with its token list."""
-    c = _corpus(spark, data_dir)
+    c = _clean_corpus(spark, data_dir)
     toks = c.final.groupBy("post_id").agg(
         F.array_sort(F.collect_list(F.struct("idx", "word", "tag", "pos_class", "negated"))).alias("tokens")
     )
@@ -344,7 +348,7 @@ def oov_post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four monthly dictionaries of unknown words, by label source and unit."""
-    return _corpus(spark, data_dir).dictionaries
+    return _clean_corpus(spark, data_dir).dictionaries
 
 
 def class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +441,7 @@ def rescore_with_prior_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_with_learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-score posts with the latest stored 'avg' lexicon of an earlier month; written by period."""
-    c = _corpus(spark, data_dir)
+    c = _clean_corpus(spark, data_dir)
     stored = R.read_learned_lexicon(read_table(spark, data_dir, "prior_lexicon")).filter(F.col("method") == "avg")
     periods = c.dated.filter(F.col("period").isNotNull()).select("period").distinct()
     stored_periods = stored.select(F.col("period").alias("_lex_period")).distinct()
@@ -542,7 +546,7 @@ def write_learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags of accepted posts written as text, one line per occurrence, by month; read back."""
-    c = _corpus(spark, data_dir)
+    c = _clean_corpus(spark, data_dir)
     accepted = c.scored.filter(F.col("reject_reason").isNull()).select("post_id")
     tags = C.extract_hashtags(_normalized(c)).join(accepted, "post_id", "left_semi")
     out = new_run_dir(spark, "hashtags")
@@ -553,7 +557,7 @@ def export_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_share_lexicon_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw posts to a share lexicon file per month and label source, read back."""
-    c = _corpus(spark, data_dir)
+    c = _clean_corpus(spark, data_dir)
     out = new_run_dir(spark, "share_lexicon")
     W.write_learned_lexicons(c.share, c.pmi.limit(0), out)
     return W.read_learned_files(spark, out).filter(F.col("method") == "avg")
@@ -561,7 +565,7 @@ def generate_share_lexicon_file(spark: SparkSession, data_dir: str) -> DataFrame
 
 def generate_pmi_lexicon_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw posts to a PMI lexicon file per month and label source, read back."""
-    c = _corpus(spark, data_dir)
+    c = _clean_corpus(spark, data_dir)
     out = new_run_dir(spark, "pmi_lexicon")
     W.write_learned_lexicons(c.share.limit(0), c.pmi, out)
     return W.read_learned_files(spark, out).filter(F.col("method") == "pmi")
@@ -569,7 +573,7 @@ def generate_pmi_lexicon_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_and_export_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post, write scored posts with reasons and the confusion matrix by month; read back."""
-    c = _corpus(spark, data_dir)
+    c = _clean_corpus(spark, data_dir)
     out = new_run_dir(spark, "scored")
     W.write_partitioned(c.scored, f"{out}/posts", ["period"])
     W.write_partitioned(D.confusion_matrix(spark.read.parquet(f"{out}/posts")), f"{out}/confusion", ["period"])
@@ -589,11 +593,9 @@ def refresh_touched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Corpus(before, res, deduplicated=True).post_stats
     W.write_partitioned(stored, out, ["period"])
     touched = touched_periods(before, after)
-    # Every per-month step depends only on that month's posts, so the
-    # touched months are recomputed from their posts alone.
     in_touched = P.with_period(after).join(F.broadcast(touched), "period", "left_semi").drop("ts", "period")
     fresh = Corpus(in_touched, res, deduplicated=True).post_stats
-    W.write_partitioned(fresh, out, ["period"])
+    W.replace_periods(fresh, touched, out)
     return spark.read.parquet(out).join(F.broadcast(touched), "period", "left_semi").select(*D.STATS_COLUMNS)
 
 

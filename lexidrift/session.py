@@ -1,15 +1,10 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and stored resource tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Resource tables with at most this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -38,18 +33,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lexidrift/{name}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+def sized(df: DataFrame, name: str) -> DataFrame:
+    """Store a resource table in the shared folder and return it as read back.
 
-    The check reads at most ``max_rows + 1`` rows.  A table over the bound is
-    returned unhinted, so Spark joins it by shuffle (or by a broadcast that
-    adaptive execution chooses from measured sizes).
+    Spark then knows its size in bytes: joins broadcast it if it is under the
+    session's threshold.  If not, they shuffle, and as a stored table brings a plain
+    shuffle, adaptive execution can split the keys that are hot on the other side.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    path = new_run_dir(df.sparkSession, f"resources/{name}")
+    df.coalesce(1).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,7 @@
 Every resource is a DataFrame read from the given tables, never a file baked
 into the library.  Resource tables have a fixed size that does not grow with
 the corpus, so the joins against them broadcast them, after a row-count check
-(:func:`lexidrift.session.bounded_broadcast`).
+(:func:`lexidrift.session.sized`).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexidrift.functions.text import trim_white_space
-from lexidrift.session import bounded_broadcast
+from lexidrift.session import sized
 from lexidrift.sources.tables import read_table
 
 # Word lists whose lines are 'key::value' pairs.
@@ -218,21 +218,21 @@ class Resources:
         return self._memo("word_lists", lambda: read_word_lists(self.resource_lines))
 
     def word_list(self, name: str) -> DataFrame:
-        """Rows of one list as ``word, replacement``, size-checked for broadcasting."""
-        return self._memo(("list", name), lambda: bounded_broadcast(
-            self.word_lists().filter(F.col("list_name") == name).select("word", "replacement")))
+        """Rows of one list as ``word, replacement``, stored once."""
+        return self._memo(("list", name), lambda: sized(
+            self.word_lists().filter(F.col("list_name") == name).select("word", "replacement"), name))
 
     def sense_rows(self) -> DataFrame:
         return self._memo("senses", lambda: read_senses(self.senses))
 
     def base_lexicon(self) -> DataFrame:
-        return self._memo("base", lambda: bounded_broadcast(build_base_lexicon(self.sense_rows())))
+        return self._memo("base", lambda: sized(build_base_lexicon(self.sense_rows()), "base_lexicon"))
 
     def tag_table(self) -> DataFrame:
-        return self._memo("tags", lambda: bounded_broadcast(fit_tag_table(self.tagged_corpus)))
+        return self._memo("tags", lambda: sized(fit_tag_table(self.tagged_corpus), "tag_table"))
 
     def index(self) -> DataFrame:
-        return self._memo("index", lambda: bounded_broadcast(self.word_index.select("word", "pos_class")))
+        return self._memo("index", lambda: sized(self.word_index.select("word", "pos_class"), "word_index"))
 
     def lemmas(self) -> DataFrame:
-        return self._memo("lemmas", lambda: bounded_broadcast(lemma_lookup(self.word_index, self.irregular_forms)))
+        return self._memo("lemmas", lambda: sized(lemma_lookup(self.word_index, self.irregular_forms), "lemmas"))
