@@ -218,21 +218,21 @@ def clean_posts(norm: DataFrame, slang: DataFrame, contractions: DataFrame, dict
 
     # Pass 1
     t = slang_step(t, "hit1")
-    t = _regex_step(t, F.lower)
+    t = t.withColumn("tok", F.lower("tok"))
     t = _regex_step(t, lambda c: F.regexp_replace(F.regexp_replace(c, X.HTML_ENTITY, " "), X.URL, " "))
-    t = _resplit(resolve_prefix_tokens(t, dictionary))
-    t = _regex_step(t, lambda c: F.regexp_replace(c, X.NUMBER, ""))
-    t = _resplit(collapse_elongation_tokens(t, dictionary))
+    t = resolve_prefix_tokens(t, dictionary)
+    t = t.withColumn("tok", F.regexp_replace("tok", X.NUMBER, ""))
+    t = collapse_elongation_tokens(t, dictionary)
     t = contraction_step(t)
-    t = _regex_step(t, F.lower)
+    t = t.withColumn("tok", F.lower("tok"))
     t = _regex_step(t, lambda c: F.regexp_replace(c, X.SYMBOLS, " "))
     # Pass 2
     t = slang_step(t, "hit2")
-    t = _regex_step(t, F.lower)
+    t = t.withColumn("tok", F.lower("tok"))
     t = contraction_step(t)
-    t = _resplit(resolve_prefix_tokens(t, dictionary))
-    t = _regex_step(t, lambda c: F.regexp_replace(c, X.NUMBER, ""))
-    t = _resplit(collapse_elongation_tokens(t, dictionary))
+    t = resolve_prefix_tokens(t, dictionary)
+    t = t.withColumn("tok", F.regexp_replace("tok", X.NUMBER, ""))
+    t = collapse_elongation_tokens(t, dictionary)
     t = _regex_step(t, lambda c: F.regexp_replace(c, X.SYMBOLS, " "))
 
     folded = t.groupBy("post_id").agg(F.array_sort(F.collect_list(F.struct("path", "tok", "hit1", "hit2"))).alias("_t"))
