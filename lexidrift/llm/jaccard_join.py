@@ -10,14 +10,19 @@ elements with Jaccard similarity of at least ``t`` differ in at most
 ``H = 2 * hi * (1 - t) / (1 + t)`` elements.  Dealt by hash into ``H + 1`` parts,
 they agree in at least one whole part.  Each node therefore publishes one key
 per part for its own size band, and for the next band if it is within reach of
-it; similar nodes share a key.  A passage that many documents quote does not
-tie them together, as a part mixes elements from the whole text.
+it; similar nodes share a key.
+
+Nodes that only quote the same long passage can share a key too.  So the nodes
+under a key first meet with their bitmaps alone, which take a twentieth of the
+room of the arrays.  Only nodes tied by pairs that the bitmaps cannot rule out
+form a group, and only within groups are arrays compared.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -36,6 +41,12 @@ TILE_NODES = 128
 # Empty parts that a node may have before it publishes keys for empty parts too.
 SPARE_PARTS = 1
 BAND_RATIO = 1.25
+# Side of the nodes of a tile in which all meet all.
+WITHIN = -1
+# Bitmap words that are compared in one step.
+_WORDS_AT_ONCE = 1 << 18
+# Keys that go to Spark in one batch.
+_KEYS_AT_ONCE = 1 << 16
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -108,18 +119,16 @@ def part_keys(hashes: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-def _hash_texts(size: int, percent: int):
-    """Size, digest and part keys of each text's set."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                        ("keys", pa.list_(pa.int64()))])
+def _hash_texts(size: int):
+    """Size, digest and bitmap of each text's set."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bitmap", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = SizeBands(percent)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_column(batch), strict=True):
                 hashes = ngram_hashes(text, size)
-                rows.append((doc_id, len(hashes), _set_key(hashes), part_keys(hashes, bands)))
+                rows.append((doc_id, len(hashes), _set_key(hashes), bitmap(hashes).tobytes()))
             if rows:
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -127,6 +136,33 @@ def _hash_texts(size: int, percent: int):
     return run
 
 
+def _publish_keys(size: int, percent: int):
+    """Part keys of the set of each node's text; rows of another text under the same id are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = SizeBands(percent)
+
+        def published(nodes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"node": np.concatenate(nodes), "key": np.concatenate(keys)})
+
+        for batch in batches:
+            nodes, keys, waiting = [], [], 0
+            ids, set_keys = batch.column("node").to_pylist(), batch.column("set_key").to_pylist()
+            for node, set_key, text in zip(ids, set_keys, text_column(batch), strict=True):
+                hashes = ngram_hashes(text, size)
+                if _set_key(hashes) != set_key:
+                    continue
+                keys.append(part_keys(hashes, bands))
+                nodes.append(np.full(len(keys[-1]), node, np.int64))
+                waiting += len(keys[-1])
+                if waiting > _KEYS_AT_ONCE:
+                    yield published(nodes, keys)
+                    nodes, keys, waiting = [], [], 0
+            if keys:
+                yield published(nodes, keys)
+
+    return run
+
+
 def _set_key(hashes: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None
 
@@ -145,87 +181,137 @@ def _fill_sets(size: int):
     return run
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One bit per hashed element; about four bits of room for each element of the largest set."""
-    bits = 1 << max(6, int(4 * max(map(len, sets)) - 1).bit_length())
-    maps = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, hashes in zip(maps, sets, strict=True):
-        flags = np.zeros(bits, np.uint8)
-        flags[(hashes >> np.uint64(7)) & np.uint64(bits - 1)] = 1
-        row[:] = np.packbits(flags)
-    return maps.view(np.uint64)
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """One bit per hashed element, in two to four times as many bits as there are elements."""
+    bits = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
+    flags = np.zeros(bits, np.uint8)
+    flags[(hashes >> np.uint64(7)) & np.uint64(bits - 1)] = 1
+    return np.packbits(flags).view(np.uint64)
+
+
+def possible_pairs(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int,
+                   side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of sets that may be similar as far as their bitmaps tell; with ``side`` (0 or 1), only from 0 to 1."""
+    # Longer bitmaps are folded to the length of the shortest.
+    width = min(map(len, bitmaps))
+    maps = np.array([m if len(m) == width else np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in bitmaps])
+    # Each bit that only one side has stands for at least one element that the other side lacks.
+    hidden = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+    rows = np.arange(len(sizes)) if side is None else np.flatnonzero(side == 0)
+    columns = rows if side is None else np.flatnonzero(side == 1)
+    step = max(1, _WORDS_AT_ONCE // max(1, len(columns) * width))
+    found = []
+    for start in range(0, len(rows), step):
+        i = rows[start:start + step, None]
+        both = np.bitwise_count(maps[i] & maps[columns]).sum(axis=2, dtype=np.int64)
+        most = both + np.minimum(hidden[i], hidden[columns])
+        fits = 100 * most >= percent * (sizes[i] + sizes[columns] - most)
+        if side is None:
+            fits &= i < columns
+        row, column = np.nonzero(fits)
+        found.append((i[row, 0], columns[column]))
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def similar_in_tile(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
     """Index pairs of similar sets; with ``side`` (0 or 1 for each set), only pairs from 0 to 1."""
     sizes = np.array([len(s) for s in sets])
-    maps = _bitmaps(sets)
-    for i in range(len(sets)) if side is None else np.flatnonzero(side == 0):
-        others = np.arange(i + 1, len(sets)) if side is None else np.flatnonzero(side == 1)
-        small, large = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
-        others = others[100 * small >= percent * large]
-        if not len(others):
-            continue
-        # Each bit that only one side has stands for at least one element that the other side lacks.
-        only_i = np.bitwise_count(maps[i] & ~maps[others]).sum(axis=1, dtype=np.int64)
-        only_j = np.bitwise_count(~maps[i] & maps[others]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(sizes[i] - only_i, sizes[others] - only_j)
-        for j in others[100 * most >= percent * (sizes[i] + sizes[others] - most)]:
-            both = np.concatenate((sets[i], sets[j]))
-            both.sort()
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * shared >= percent * (len(both) - shared):
-                yield i, int(j)
+    for i, j in zip(*possible_pairs(sizes, [bitmap(s) for s in sets], percent, side), strict=True):
+        both = np.concatenate((sets[i], sets[j]))
+        both.sort()
+        shared = int(np.count_nonzero(both[1:] == both[:-1]))
+        if 100 * shared >= percent * (len(both) - shared):
+            yield int(i), int(j)
+
+
+def _lowest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of n nodes, the lowest one that it reaches over the edges from i to j."""
+    labels = np.arange(n)
+    while True:
+        low = labels.copy()
+        np.minimum.at(low, i, labels[j])
+        np.minimum.at(low, j, labels[i])
+        low = low[low]
+        if (low == labels).all():
+            return labels
+        labels = low
+
+
+def _possible_links(percent: int):
+    """Tie the nodes of each tile that their bitmaps cannot keep apart; rows come sorted by tile."""
+    def ties(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        node, side = tile.column("node").to_numpy(), tile.column("side").to_numpy()
+        maps = [np.frombuffer(m, np.uint64) for m in tile.column("bitmap").to_pylist()]
+        pairs = possible_pairs(tile.column("n_shingles").to_numpy(), maps, percent, None if side[0] == WITHIN else side)
+        low = _lowest_reachable(len(node), *pairs)
+        tied = low != np.arange(len(node))
+        return node[tied], node[low[tied]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            tile = rows.column("tile").to_numpy()
+            starts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]])
+            for start, end in pairwise(starts):
+                a, b = ties(rows.slice(start, end - start))
+                if len(a):
+                    yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            rest = rows.slice(starts[-1])
+        if rest is not None:
+            a, b = ties(rest)
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    return run
 
 
 def _match_tile(percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates(["node", "set_key"])
         sets = [np.frombuffer(h, np.uint64) for h in tile["hashes"]]
-        copies = tile["copies"].to_numpy()
-        parent, links = list(range(len(sets))), np.zeros(len(sets), np.int64)
-
-        def root(x):
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        one = tile.iloc[0]
-        within = (one["band_a"], one["block_a"]) == (one["band_b"], one["block_b"])
-        for i, j in similar_in_tile(sets, percent, None if within else tile["side"].to_numpy()):
-            links[i] += copies[j]
-            links[j] += copies[i]
-            parent[root(j)] = root(i)
-        node = tile["node"].to_numpy()
-        out = pd.DataFrame({"a": node, "b": node[[root(i) for i in range(len(sets))]], "links": links})
+        copies, node, side = tile["copies"].to_numpy(), tile["node"].to_numpy(), tile["side"].to_numpy()
+        pairs = np.array(list(similar_in_tile(sets, percent, None if side[0] == WITHIN else side)), np.int64).reshape(-1, 2)
+        links = np.zeros(len(sets), np.int64)
+        np.add.at(links, pairs[:, 0], copies[pairs[:, 1]])
+        np.add.at(links, pairs[:, 1], copies[pairs[:, 0]])
+        low = _lowest_reachable(len(sets), pairs[:, 0], pairs[:, 1])
+        out = pd.DataFrame({"a": node, "b": node[low], "links": links})
         return out[out["links"] > 0]
 
     return run
 
 
-def _tiles(members: DataFrame, folder: RunFolder, percent: int) -> DataFrame:
-    """Deal the nodes of each candidate group into tiles, so that every pair within reach meets once.
+def _tiles(members: DataFrame, folder: RunFolder, name: str, percent: int) -> DataFrame:
+    """Deal the nodes of each group into tiles, so that every pair within reach meets once.
 
     ``members`` has (node, grp, n_shingles).  A small group is one tile.  A larger one is cut into size
     bands and each band into blocks; a tile is a pair of blocks of the same or of adjacent bands.
+    Returns (node, tiles); each tile has its id and the side on which the node stands.
     """
     ratio = SizeBands(percent).ratio
     members = members.withColumn("band", F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(ratio))).cast("int"))
     blocks = members.groupBy("grp", "band").count().groupBy("grp").agg(
         F.sum("count").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("count") / TILE_NODES).cast("int")))).alias("blocks"))
-    blocks = folder.keep(blocks, "group-blocks")
+    blocks = folder.keep(blocks, f"{name}-blocks")
     dealt = members.join(blocks, "grp").withColumn(
         "block", F.expr("int(pmod(xxhash64(node), coalesce(try_element_at(blocks, band), 1)))"))
+    # Tiles by (band, block) of the one side and (band, block) of the other.
     tiles = F.expr(f"""
-        if(total <= {TILE_NODES}, array(named_struct('band_a', 0, 'block_a', 0, 'band_b', 0, 'block_b', 0, 'side', 0)), concat(
-          transform(sequence(0, try_element_at(blocks, band) - 1), x -> named_struct('band_a', band, 'block_a', least(x, block),
-            'band_b', band, 'block_b', greatest(x, block), 'side', int(block > x))),
+        if(total <= {TILE_NODES}, array(named_struct('tile', xxhash64(grp), 'side', {WITHIN})), concat(
+          transform(sequence(0, try_element_at(blocks, band) - 1), x -> named_struct(
+            'tile', xxhash64(grp, band, least(x, block), band, greatest(x, block)),
+            'side', if(x = block, {WITHIN}, int(block > x)))),
           transform(filter(sequence(0, coalesce(try_element_at(blocks, band + 1), 0)), x -> x > 0), x -> named_struct(
-            'band_a', band, 'block_a', block, 'band_b', band + 1, 'block_b', x - 1, 'side', 0)),
+            'tile', xxhash64(grp, band, block, band + 1, x - 1), 'side', 0)),
           transform(filter(sequence(0, coalesce(try_element_at(blocks, band - 1), 0)), x -> x > 0), x -> named_struct(
-            'band_a', band - 1, 'block_a', x - 1, 'band_b', band, 'block_b', block, 'side', 1))))""")
-    return dealt.select("node", "grp", tiles.alias("tiles"))
+            'tile', xxhash64(grp, band - 1, x - 1, band, block), 'side', 1))))""")
+    return dealt.select("node", tiles.alias("tiles"))
 
 
 def jaccard_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -242,32 +328,38 @@ def jaccard_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     """
     folder = RunFolder(docs.sparkSession, "jaccard-join")
     sets = folder.keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _hash_texts(size, percent),
-        "doc_id long, n_shingles long, set_key binary, keys array<long>"), "sets")
+        _hash_texts(size), "doc_id long, n_shingles long, set_key binary, bitmap binary"), "sets")
 
     # One node per distinct set, named by its smallest doc_id.
-    named = sets.filter("set_key is not null and doc_id is not null")
-    nodes = folder.keep(named.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles")), "nodes")
-
-    published = (named.select("doc_id", "set_key", "keys")
-                 .join(nodes.select(F.col("node").alias("doc_id"), F.col("set_key").alias("node_key")), "doc_id")
-                 .filter("set_key = node_key").select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")))
-    # The smallest node under a key stands for all nodes under it: a star, not all pairs.
-    candidates = published.withColumn("b", F.min("a").over(Window.partitionBy("key"))).select("a", "b")
-    groups = connected_components(candidates, folder, "candidates")
-
-    members = groups.withColumnRenamed("component", "grp").join(nodes, "node")
-    tiles = _tiles(members.select("node", "grp", "n_shingles"), folder, percent)
-    wanted = folder.keep(tiles.join(nodes.select("node", "copies", "set_key"), "node"), "wanted")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(
-        wanted.hint("merge"), "node")  # candidates grow with the documents, so they are never sent to every task
-    schema = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in texts.schema])
-    filled = (texts.mapInArrow(_fill_sets(size), schema)
-              .select("node", "set_key", "copies", F.col("text").alias("hashes"), "grp", F.explode("tiles").alias("tile"))
-              .select("node", "set_key", "copies", "hashes", "grp", "tile.*"))
-    found = folder.keep(filled.groupBy("grp", "band_a", "block_a", "band_b", "block_b").applyInPandas(
-        _match_tile(percent), "a long, b long, links long"), "links")
+    nodes = folder.keep(sets.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bitmap").alias("bitmap")), "nodes")
+    # Nodes grow with the documents, so they are never sent to every task.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    published = texts.join(nodes.select("node", "set_key").hint("merge"), "node").mapInArrow(
+        _publish_keys(size, percent), "node long, key long")
+
+    # Near copies share many keys; keys with the same nodes under them count once.
+    under_key = Window.partitionBy("key")
+    first, last = F.min("node").over(under_key), F.max("node").over(under_key)
+    met = folder.keep(published.select("node", first.alias("first"), last.alias("last"), F.xxhash64(
+        first, last, F.count("*").over(under_key), F.bit_xor(F.xxhash64("node")).over(under_key)).alias("grp"))
+        .filter("first <> last").select("grp", "node").distinct(), "met")
+    sized = met.join(nodes.select("node", "n_shingles").hint("merge"), "node")
+    tiles = _tiles(sized, folder, "met", percent).join(nodes.select("node", "n_shingles", "bitmap").hint("merge"), "node")
+    possible = (tiles.select("node", "n_shingles", "bitmap", F.explode("tiles").alias("at"))
+                .select("node", "n_shingles", "bitmap", "at.*")
+                .repartition("tile").sortWithinPartitions("tile").mapInArrow(_possible_links(percent), "a long, b long"))
+    groups = connected_components(possible, folder, "candidates")
+
+    members = groups.withColumnRenamed("component", "grp").join(nodes.select("node", "n_shingles"), "node")
+    wanted = folder.keep(_tiles(members, folder, "group", percent).join(nodes.select("node", "copies", "set_key"), "node"), "wanted")
+    with_text = texts.join(wanted.hint("merge"), "node")
+    schema = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in with_text.schema])
+    filled = (with_text.mapInArrow(_fill_sets(size), schema)
+              .select("node", "set_key", "copies", F.col("text").alias("hashes"), F.explode("tiles").alias("at"))
+              .select("node", "set_key", "copies", "hashes", "at.*"))
+    found = folder.keep(filled.groupBy("tile").applyInPandas(_match_tile(percent), "a long, b long, links long"), "links")
 
     linked = connected_components(found.select("a", "b"), folder, "links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -40,6 +40,9 @@ def test_components(spark):
 def test_jaccard_join(spark, monkeypatch, size, percent):
     monkeypatch.setattr(jaccard_join, "TILE_NODES", 8)
     texts = varied_texts(1, 3, 40, 120) + varied_texts(2, 20, 3, 15) + ["a b", "A  b", "a", "", None, " ", "a b c", "x " * 20000]
+    # Texts of their own around one passage that all of them quote.
+    passage = " ".join(f"p{k}" for k in range(100))
+    texts += [f"{passage} " + " ".join(f"own{g}y{k}" for k in range(12 + g)) for g in range(30)]
     rows = [(k * 3, t, 1) for k, t in enumerate(texts)]
     rows += [rows[0], (None, texts[0], 1)]
     got = jaccard_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string, component_id int"), size, percent).collect()
