@@ -6,12 +6,12 @@ least squares then finds a rate for each document (how often to use it; never
 negative) such that the expected tokens of each domain match its target.
 
 Every step is a DataFrame query.  A round of the fit is one aggregation: the rates
-are recomputed from the few numbers that describe the rounds before, so no rates
-are stored between rounds.
+follow from one number per domain, so no rates are stored between rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,10 @@ BUCKETS = 4096
 EVIDENCE_WORDS = 20.0
 MAX_DOMAINS = 64
 MAX_ROUNDS = 60
+# Share of all wanted tokens by which the fit may miss its best answer.
 TOLERANCE = 1e-6
+# Weight of keeping rates near 1, against that of meeting the targets.
+CLOSENESS = 1e-4
 _WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
 
@@ -90,40 +93,59 @@ def tempered_targets(available: dict[str, float], exponent: float = 0.7) -> dict
     return {d: scale * lifted.get(d, 0.0) for d in available}
 
 
-def _rate(steps: list[np.ndarray], lowest: float) -> Column:
-    """The rate of a document after all steps so far, each one a move along the gradient and back into bounds."""
-    rate = F.lit(1.0)
-    for step in steps:
-        move = sum((F.col("posterior")[k] * float(s) for k, s in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(lowest), rate - move)
-    return rate
-
-
 def fit_rates(posteriors: DataFrame, domains: tuple[str, ...], targets: dict[str, float], lowest: float = 0.0) -> Column:
     """Rates (an expression over ``posteriors``) whose expected domain totals match ``targets`` by least squares.
 
-    Minimises the weighted squared distance of the totals from the targets, starting from a
-    rate of 1 for every document.  Weighting by the inverse of the domains' overlap makes a
-    step of length 1 safe and, as long as no rate meets its bound, exact.
+    Minimises the weighted squared distance of the totals from the targets, plus a small share
+    (``CLOSENESS``) of the squared distance of the rates from 1, so that there is one best answer
+    even if the targets cannot be met.  The gradient is a sum over domains, so all moves made so far
+    add up to one number per domain, and projecting the moved rates onto ``lowest`` gives the rates.
+    Each move is scaled by the overlap of the domains in documents above the bound, and halved
+    for as long as it would overshoot.
     """
-    wanted = np.array([float(targets.get(d, 0.0)) for d in domains])
     size = len(domains)
+    wanted = np.array([float(targets.get(d, 0.0)) for d in domains])
     p, n = F.col("posterior"), F.col("n_tokens")
     pairs = [(a, b) for a in range(size) for b in range(a, size)]
-    sums = posteriors.agg(*[F.coalesce(F.sum(n * p[a] * p[b]), F.lit(0.0)) for a, b in pairs]).first()
-    overlap = np.zeros((size, size))
-    for (a, b), value in zip(pairs, sums, strict=True):
-        overlap[a, b] = overlap[b, a] = value
-    inverse = np.linalg.pinv(overlap)
-    steps: list[np.ndarray] = []
+
+    def symmetric(sums: Sequence[float | None]) -> np.ndarray:
+        matrix = np.zeros((size, size))
+        for (a, b), value in zip(pairs, sums, strict=True):
+            matrix[a, b] = matrix[b, a] = float(value or 0.0)
+        return matrix
+
+    def moved(moves: np.ndarray) -> Column:
+        return F.lit(1.0) - sum((p[k] * float(m) for k, m in enumerate(moves)), F.lit(0.0))
+
+    def measure(moves: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Distance left, domain totals, and overlap of the domains in documents above the bound."""
+        at = posteriors.select("posterior", "n_tokens", moved(moves).alias("free")).withColumn("rate", F.greatest("free", F.lit(lowest)))
+        rate, free = F.col("rate"), F.col("free")
+        sums = at.agg(F.sum(n * rate * (free - rate / 2)), *[F.sum(n * p[k] * rate) for k in range(size)],
+                      *[F.sum(F.when(free > lowest, n * p[a] * p[b])) for a, b in pairs]).first()
+        distance, *sums = [float(x or 0.0) for x in sums]
+        return distance, np.array(sums[:size]), symmetric(sums[size:])
+
+    moves = np.zeros(size)
+    whole = symmetric(posteriors.agg(*[F.sum(n * p[a] * p[b]) for a, b in pairs]).first())
+
+    def left(distance: float, moves: np.ndarray) -> float:
+        return distance + wanted @ moves + CLOSENESS / 2 * moves @ whole @ moves
+
+    distance, reached, overlap = measure(moves)
+    length = 1.0
     for _ in range(MAX_ROUNDS):
-        rate = _rate(steps, lowest)
-        reached = np.array(posteriors.agg(*[F.coalesce(F.sum(n * p[k] * rate), F.lit(0.0)) for k in range(size)]).first(), float)
-        step = inverse @ (reached - wanted)
-        if np.abs(step).max() <= TOLERANCE:
+        gradient = reached - wanted - CLOSENESS * whole @ moves
+        step = np.linalg.pinv(overlap + CLOSENESS * whole, hermitian=True) @ gradient
+        if np.abs(gradient).max() <= TOLERANCE * max(1.0, wanted.sum()):
             break
-        steps.append(step)
-    return _rate(steps, lowest)
+        tried = moves + length * step
+        then = measure(tried)
+        if left(then[0], tried) <= left(distance, moves) - 1e-4 * length * (gradient @ step):
+            moves, (distance, reached, overlap), length = tried, then, 1.0
+        else:
+            length /= 2
+    return F.greatest(F.lit(lowest), moved(moves))
 
 
 def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, lowest: float = 0.0) -> DataFrame:

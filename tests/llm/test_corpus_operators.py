@@ -113,6 +113,22 @@ def test_mixing_reaches_targets(spark):
     assert used == {0: 2, 2: 1, 3: 1}
 
 
+def test_mixing_rates_are_the_best_within_their_bound(spark):
+    rng = np.random.default_rng(12)
+    posterior = rng.dirichlet([0.3, 0.3, 0.3], 80)
+    tokens = rng.integers(0, 50, 80)
+    have = tokens @ posterior
+    table = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(tokens, posterior)], "n_tokens long, posterior array<double>")
+    for lowest, wanted in ((1.0, have * [1, 1.5, 4]), (0.0, have * [0.01, 1, 1])):
+        rate = source_mixing.fit_rates(table, ("a", "b", "c"), dict(zip("abc", wanted)), lowest)
+        got = np.array([r[0] for r in table.select(rate).collect()])
+        assert got.min() >= lowest
+        # No document's rate can move, within its bound, so that the weighted distance shrinks.
+        weights = np.linalg.inv((posterior * tokens[:, None]).T @ posterior)
+        gradient = posterior @ weights @ ((tokens * got) @ posterior - wanted) + source_mixing.CLOSENESS * (got - 1)
+        assert gradient.min() > -1e-5 and np.abs(gradient[got > lowest + 1e-9]).max() < 1e-5
+
+
 def test_shards(spark):
     rng = np.random.default_rng(7)
     texts = ["copy of one text" * 3] * 150 + ["é" * int(n) for n in rng.integers(1, 400, 300)] + [None, None, "", "long " * 500]
