@@ -38,8 +38,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like the documents labelled good."""
     good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    marked = _documents(spark, data_dir).join(good, "doc_id", "left")
-    return lm_scoring.score_cross_entropy(RunFolder(spark, "target-likeness").keep(marked, "documents"))
+    return lm_scoring.score_cross_entropy(_documents(spark, data_dir).join(good, "doc_id", "left"))
 
 
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:

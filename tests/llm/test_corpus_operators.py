@@ -96,6 +96,24 @@ def test_cross_entropy(spark):
         assert got[k]["target_loss"] == pytest.approx(target) and got[k]["score"] == pytest.approx(target - background)
 
 
+def test_cross_entropy_counts_every_bigram(spark):
+    # Each pair of words stands in one text, so no bigram is more frequent than another.
+    names = [f"w{k}" for k in range(1450)]
+    texts = [" ".join(f"{a} {b}" for b in names[k + 1:]) for k, a in enumerate(names)] + ["w0 w1 w0 w2"]
+    rows = [(k, t, True) for k, t in enumerate(texts)]
+    got = {r["doc_id"]: r for r in lm_scoring.score_cross_entropy(spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")).collect()}
+    pairs, first, second, weight = Counter(), Counter(), Counter(), lm_scoring.SMOOTHING
+    for text in texts[:-1]:
+        words = ["<>", *text.split(), "<>"]
+        pairs.update(zip(words, words[1:], strict=False))
+        first.update(words[:-1])
+        second.update(words[1:])
+    own = ["<>", *texts[-1].split(), "<>"]
+    want = -sum(math.log((pairs[a, b] + weight * (second[b] + 1) / (second.total() + len(names) + 2)) / (first[a] + weight))
+                for a, b in zip(own, own[1:], strict=False)) / 5
+    assert len(pairs) > 2_000_000 and got[len(names)]["target_loss"] == pytest.approx(want)
+
+
 def test_mixing_reaches_targets(spark):
     words = {"x": "xa xb xc xd", "y": "ya yb yc yd", "z": "za zb zc zd"}
     rng = np.random.default_rng(6)
