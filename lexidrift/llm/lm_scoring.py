@@ -1,7 +1,7 @@
 """Score documents by the cross-entropy difference of two language models.
 
 A bigram model of a target corpus and one of the whole corpus share a vocabulary
-(the words that most target documents use), their order and their smoothing.  A
+(the words that several target documents use), their order and their smoothing.  A
 document's score is its loss per token under the target model minus that under the
 background model: the lower, the more it reads like the target.  Both models leave
 out the document that is being scored, so that documents of the target corpus do not
@@ -29,7 +29,6 @@ from lexidrift.llm.storage import RunFolder
 from lexidrift.llm.words import alphanumeric_words, text_column
 
 # Words outside the vocabulary are one token, so no token is lost.
-VOCABULARY = 8_000
 MIN_DOCUMENTS = 2
 BOUNDARY, OTHER, FIRST_WORD = 0, 1, 2
 # Weight of the estimate from words alone, in observations.
@@ -73,12 +72,12 @@ def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found()
 
 
-def fit_vocabulary(words: DataFrame, size: int = VOCABULARY) -> DataFrame:
-    """The ``size`` words that most target texts hold, two at least, with a ``token`` number for each.
+def fit_vocabulary(words: DataFrame) -> DataFrame:
+    """All words that ``MIN_DOCUMENTS`` target texts or more hold, with a ``token`` number for each.
 
     A word of a single target document would make that document look typical and all others odd.
     """
-    held = words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc("n"), "word").limit(size)
+    held = words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_DOCUMENTS)
     group = F.pmod(F.xxhash64("word"), F.lit(NUMBER_GROUPS))
     place = F.row_number().over(Window.partitionBy("group").orderBy("word")) - 1
     return held.select("word", group.alias("group")).select("word", (place * NUMBER_GROUPS + F.col("group") + FIRST_WORD).cast("int").alias("token"))
@@ -163,7 +162,7 @@ def _score_block(totals: dict[str, int], width: int):
     return run
 
 
-def score_cross_entropy(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_cross_entropy(docs: DataFrame) -> DataFrame:
     """Score every document of ``docs`` against those of its rows where ``is_target`` is true.
 
     Returns a row per input row: ``doc_id``, ``n_tokens`` (words and an end token),
@@ -175,7 +174,7 @@ def score_cross_entropy(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFr
     docs = docs.select("doc_id", F.coalesce("is_target", F.lit(False)).alias("is_target"), F.col("text").cast("string").alias("text"))
     texts = folder.keep(docs.mapInArrow(_deal, StructType([*docs.schema, StructField("block", LongType())])), "texts")
     words = folder.keep(texts.mapInArrow(_block_words, "block long, word binary, n long"), "words")
-    known = folder.keep(fit_vocabulary(words, vocabulary), "vocabulary")
+    known = folder.keep(fit_vocabulary(words), "vocabulary")
     kept = StructType([texts.schema[c] for c in ("doc_id", "is_target", "block")]).add("n_tokens", "long").add("tokens", "binary")
     numbered = folder.keep(texts.groupBy("block").cogroup(words.join(known, "word").select("block", "word", "token").groupBy("block"))
                            .applyInArrow(_number_words, kept), "tokens")

@@ -114,6 +114,18 @@ def test_cross_entropy_counts_every_bigram(spark):
     assert len(pairs) > 2_000_000 and got[len(names)]["target_loss"] == pytest.approx(want)
 
 
+def test_cross_entropy_knows_every_word_of_two_target_documents(spark):
+    names = [f"v{k}" for k in range(9000)]
+    rows = [(k, " ".join(names[k % 100::100]), True) for k in range(200)]
+    got = lm_scoring.score_cross_entropy(spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")).collect()
+    # Without the text itself each of its words and bigrams is left once, and 199 texts start and end.
+    weight, others, width = lm_scoring.SMOOTHING, 199 * 91, len(names) + 2
+    inner = (1 + weight * 2 / (others + width)) / (1 + weight)
+    start, end = (1 + weight * 2 / (others + width)) / (199 + weight), (1 + weight * 200 / (others + width)) / (1 + weight)
+    want = -(89 * math.log(inner) + math.log(start) + math.log(end)) / 91
+    assert len(got) == 200 and all(r["target_loss"] == pytest.approx(want) for r in got)
+
+
 def test_mixing_reaches_targets(spark):
     words = {"x": "xa xb xc xd", "y": "ya yb yc yd", "z": "za zb zc zd"}
     rng = np.random.default_rng(6)
