@@ -32,7 +32,6 @@ MAX_REPEAT_PERCENT = 20
 # Share of words in content lines from which a text is kept.
 MIN_CONTENT = 0.5
 FIT_DOCUMENTS = 1500
-FIT_LINES = 64
 CONTENT = 1
 
 
@@ -114,45 +113,50 @@ def repeated_words(words: list[bytes], size: int = REPEAT_WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
-def _log_sum(a: np.ndarray, axis: int) -> np.ndarray:
-    top = a.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(a - top).sum(axis=axis))
+def _running_products(steps: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Products of the 2 x 2 ``steps`` of each sequence up to each line, scaled to sum 1.
+
+    ``place`` numbers the lines of a sequence from 0.  Each pass doubles the steps that a product
+    covers, so a long sequence takes few passes.
+    """
+    products = steps / steps.sum(axis=(1, 2), keepdims=True)
+    covered = 1
+    while len(late := np.flatnonzero(place >= covered)):
+        joined = products[late - covered] @ products[late]
+        products[late] = joined / joined.sum(axis=(1, 2), keepdims=True)
+        covered *= 2
+    return products
 
 
 def fit_chain(sequences: list[np.ndarray], labels: list[int], rounds: int = 120, rate: float = 0.5, ridge: float = 1e-3) -> LineModel:
     """Maximise the conditional likelihood of the labels, one label for all lines of a sequence."""
-    longest = max(map(len, sequences))
-    x = np.zeros((len(sequences), longest, N_FEATURES))
-    mask = np.zeros((len(sequences), longest), bool)
-    for k, s in enumerate(sequences):
-        x[k, :len(s)], mask[k, :len(s)] = s, True
-    y = np.array(labels)
-    lines = mask.sum()
+    x = np.concatenate(sequences)
+    sizes = np.array([len(s) for s in sequences])
+    ends = np.cumsum(sizes)
+    place = np.arange(len(x)) - np.repeat(ends - sizes, sizes)
+    to_end = np.repeat(ends, sizes) - 1 - np.arange(len(x))
+    first, later = np.flatnonzero(place == 0), np.flatnonzero(place)
+    y = np.repeat(np.array(labels), sizes)
     # Rare labels weigh as much as common ones.
-    weight = np.where(y == 1, 0.5 / max(1, mask[y == 1].sum()), 0.5 / max(1, mask[y == 0].sum()))
+    weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
+    truth = np.diag([weight[later][y[later] == label].sum() for label in (0, 1)])
     w, moves = np.zeros(N_FEATURES), np.zeros((2, 2))
     speed = [np.zeros(N_FEATURES), np.zeros((2, 2))]
     seen = [np.zeros(N_FEATURES), np.zeros((2, 2))]
     for step in range(1, rounds + 1):
-        emit = np.stack([np.zeros(x.shape[:2]), x @ w], axis=2)
-        ahead = np.zeros_like(emit)
-        ahead[:, 0] = emit[:, 0]
-        for t in range(1, longest):
-            new = _log_sum(ahead[:, t - 1, :, None] + moves, 1) + emit[:, t]
-            ahead[:, t] = np.where(mask[:, t, None], new, ahead[:, t - 1])
-        total = _log_sum(ahead[:, -1], 1)
-        behind = np.zeros_like(emit)
-        pairs = np.zeros((len(x), 2, 2))
-        for t in range(longest - 1, 0, -1):
-            on = mask[:, t, None]
-            inner = moves + (emit[:, t] + behind[:, t])[:, None, :]
-            pairs += np.where(on[:, :, None], np.exp(np.minimum(0, ahead[:, t - 1, :, None] + inner - total[:, None, None])), 0)
-            behind[:, t - 1] = np.where(on, _log_sum(inner, 2), 0)
-        content = np.where(mask, np.exp(np.minimum(0, ahead[:, :, 1] + behind[:, :, 1] - total[:, None])), 0)
-        truth = np.zeros((len(x), 2, 2))
-        truth[np.arange(len(x)), y, y] = mask.sum(axis=1) - 1
-        slopes = [((mask * y[:, None] - content) * weight[:, None]).reshape(-1) @ x.reshape(-1, N_FEATURES) - ridge * w,
-                  ((truth - pairs) * weight[:, None, None]).sum(axis=0) - (ridge + 1 / lines) * moves]
+        chance = 1 / (1 + np.exp(-np.clip(x @ w, -100, 100)))
+        emit = np.stack([1 - chance, chance], axis=1)
+        steps = np.exp(moves) * emit[:, None, :]
+        # Nothing comes before a first line, so both rows are its own evidence.
+        steps[first] = emit[first, None, :]
+        ahead = _running_products(steps, place)[:, 0]
+        behind = np.ones_like(emit)
+        behind[later - 1] = _running_products(steps[::-1].transpose(0, 2, 1), to_end[::-1])[::-1].sum(axis=1)[later]
+        both = ahead * behind
+        content = both[:, 1] / both.sum(axis=1)
+        pairs = ahead[later - 1, :, None] * steps[later] * behind[later, None, :]
+        pairs *= (weight[later] / pairs.sum(axis=(1, 2)))[:, None, None]
+        slopes = [((y - content) * weight) @ x - ridge * w, truth - pairs.sum(axis=0) - (ridge + 1 / len(x)) * moves]
         for k, (value, slope) in enumerate(zip((w, moves), slopes, strict=True)):  # Adam
             speed[k] = 0.9 * speed[k] + 0.1 * slope
             seen[k] = 0.99 * seen[k] + 0.01 * slope ** 2
@@ -166,8 +170,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCU
     """Learn from labelled documents: the lines of a good one are content, those of a bad one boilerplate.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  At most ``documents`` of each kind
-    are used, chosen by hash, and of each its first ``FIT_LINES`` lines.  With fewer than two
-    kinds the model calls every line content.
+    are used, chosen by hash, with all their lines.  With fewer than two kinds the model calls
+    every line content.
     """
     wanted = None
     for quality in (0, 1):
@@ -176,7 +180,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCU
         wanted = some if wanted is None else wanted.unionByName(some)
 
     def prepare():
-        return lambda text: (np.array(lines_of(text)[0][:FIT_LINES], np.float64).tobytes(),)
+        return lambda text: (np.array(lines_of(text)[0], np.float64).tobytes(),)
 
     # At most 2 * documents rows, so the side with the labels is small.
     rows = annotate_texts(docs.join(F.broadcast(wanted), "doc_id"), prepare, [("lines", pa.binary())], ["doc_id", "quality"])

@@ -121,6 +121,15 @@ def test_line_model_learns(spark):
     assert shares == {0: 1.0, 1: 0.0}
 
 
+def test_line_model_learns_from_the_end_of_long_texts(spark):
+    story = "\n".join(f"Line {k} tells a story." for k in range(80))
+    footer = "\n".join(f"buy### now*** {k}" for k in range(80))
+    rows = spark.createDataFrame([(k, f"{story}\n{footer}" if k % 2 else story, 1 - k % 2) for k in range(20)], "doc_id long, text string, quality int")
+    model = line_quality.fit_line_model(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    labels = [model.decode(line_quality.lines_of(text.encode())[0]) for text in (story, footer)]
+    assert labels == [[1] * 80, [0] * 80]
+
+
 def test_toxicity_learns_and_folds(spark):
     # "grubnik" and "zorvel..." are invented insults.
     words = "river stone cloud table light paper green walk house music".split()
