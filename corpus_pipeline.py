@@ -21,14 +21,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id.
+    """Keep one row of each group of near duplicates, one with the smallest id.
 
     Two documents are near duplicates if their sets of five-word shingles overlap by 80 %
-    or more.  Documents without words are all kept, and so are rows without an id.
+    or more.  Documents without words are all kept, and so are rows without an id.  Ids may
+    repeat, with the same text or another, so rows are compared by a key of their own.
     """
-    groups = jaccard_join.jaccard_join(docs, size=5, percent=80)
-    dropped = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = RunFolder(spark, "near-duplicates").keep(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    named = rows.filter("document.doc_id is not null")
+    groups = jaccard_join.jaccard_join(named.select(F.col("row").alias("doc_id"), "document.text"), size=5, percent=80)
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(named.select("row", "document.doc_id"), "row")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
+    return named.join(first, "row", "left_semi").unionByName(rows.filter("document.doc_id is null")).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

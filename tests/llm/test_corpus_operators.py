@@ -199,6 +199,13 @@ def test_token_files(spark, monkeypatch):
         start += len(ids)
 
 
+def test_near_duplicates_leave_one_row_of_each_group(spark):
+    a, b = (" ".join(f"{name}{k}" for k in range(40)) for name in "ab")
+    rows = [(2, a), (2, a), (5, b), (5, a), (7, a), (8, None), (8, None), (None, a)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(2, a), (5, b), (8, None), (8, None), (None, a)])
+
+
 def test_pipeline(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
