@@ -1,9 +1,9 @@
 """Weight documents so that a mix of domains reaches target token totals.
 
 A document need not belong to one domain: a naive Bayes classifier, counted from a
-labelled table, gives each document a posterior over domains.  Projected-gradient
-least squares then finds a rate for each document (how often to use it; never
-negative) such that the expected tokens of each domain match its target.
+labelled table, gives each document a posterior over domains.  Bounded least squares,
+solved by Newton steps on its dual, then finds a rate for each document (how often to
+use it; never negative) such that the expected tokens of each domain match its target.
 
 Every step is a DataFrame query.  A round of the fit is one aggregation: the rates
 follow from one number per domain, so no rates are stored between rounds.
@@ -98,10 +98,10 @@ def fit_rates(posteriors: DataFrame, domains: tuple[str, ...], targets: dict[str
 
     Minimises the weighted squared distance of the totals from the targets, plus a small share
     (``CLOSENESS``) of the squared distance of the rates from 1, so that there is one best answer
-    even if the targets cannot be met.  The gradient is a sum over domains, so all moves made so far
-    add up to one number per domain, and projecting the moved rates onto ``lowest`` gives the rates.
-    Each move is scaled by the overlap of the domains in documents above the bound, and halved
-    for as long as it would overshoot.
+    even if the targets cannot be met.  The dual problem has one number per domain; these numbers
+    move all rates, and raising the moved rates to ``lowest`` gives the answer.  Each round takes a
+    Newton step on the dual, with the overlap of the domains in documents above the bound, and
+    halves it for as long as it would overshoot.
     """
     size = len(domains)
     wanted = np.array([float(targets.get(d, 0.0)) for d in domains])
