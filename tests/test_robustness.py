@@ -6,6 +6,7 @@ from lexidrift.operators.clean import clean_posts
 from lexidrift.operators.ranking import rank_within_groups
 from lexidrift.operators.tokens import prune_rare_words
 from lexidrift.plans.corpus import Corpus
+from lexidrift.session import sized
 from lexidrift.sources.feed import read_posts
 from lexidrift.sources.resources import Resources
 from lexidrift.sources.writers import replace_periods
@@ -84,3 +85,8 @@ def test_pipeline_tokens_come_from_cleaned_text(spark, data_root):
         {"text": F.lit(text), "post_date": F.lit("2026-02-03T10:00:00Z")})
     words = [r["word"] for r in Corpus(posts, Resources.load(spark, source), clean=True).tokens.orderBy("idx").collect()]
     assert "phone" in words and not {"http", "noise", "someone", "amp", "2026", "coooool"} & set(words)
+
+
+def test_large_resource_tables_are_stored_by_several_tasks(spark):
+    stored = sized(spark.range(0, 1000, 1, 4), "numbers")
+    assert stored.count() == 1000 and len(stored.inputFiles()) == 4
