@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexidrift.llm import (decontamination, jaccard_join, license_scan, line_quality, lm_scoring, sharding, site_quality,
-                           source_mixing, token_codes, toxicity)
+from lexidrift.llm import (collocations, decontamination, jaccard_join, language_id, license_scan, line_quality, lm_scoring, sharding,
+                           site_quality, source_mixing, token_alignment, token_codes, toxicity)
 from lexidrift.llm.storage import RunFolder
 from lexidrift.sources.tables import read_table
 
@@ -109,3 +109,26 @@ def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def token_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's token ids in the written files."""
     return encode_documents(spark, _documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common their links are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    found = token_alignment.align_texts(_documents(spark, data_dir), tokenizer_file(), pieces, ["doc_id"]).select("document.doc_id", "found.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.rate_links(
+        found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), RunFolder(spark, "token-alignment"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.filter(~language_id.is_held_out(F.col("doc_id"))))
+    return language_id.label_languages(docs, model, ["doc_id"]).select(
+        "document.doc_id", language_id.is_held_out(F.col("document.doc_id")).alias("held_out"), "found.lang_pred", "found.score")
+
+
+def tight_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words are bound most tightly."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
