@@ -8,7 +8,6 @@ spans of one language each (Viterbi); the text has the language of most of its l
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -26,11 +25,11 @@ from lexidrift.llm.words import alphanumeric_words, text_column
 UNKNOWN = "und"
 # Texts of each language to learn from.
 FIT_TEXTS = 2000
-# Letter groups are counted in this many buckets, by checksum.
-BUCKETS = 1 << 16
-GROUP_SIZES = (1, 2, 3, 4)
+# Letter groups are counted in 2 ** BUCKET_BITS buckets, by hash.
+BUCKET_BITS = 16
+GROUP_SIZES = (1, 2, 3, 4, 5)
 # Evidence, in nats, that a change of language has to bring.
-SWITCH_PENALTY = 12.0
+SWITCH_PENALTY = 20.0
 # Weight of one letter group; the groups of a word overlap, so they are not independent.
 GROUP_WEIGHT = 0.25
 # Share of a language's letters from which it counts as written in a script.
@@ -48,21 +47,29 @@ _STARTS = [start for start, _ in _SCRIPTS]
 
 
 def letters_of(word: bytes) -> str:
-    return "".join([c for c in word.decode() if c.isalpha()]).lower()
+    text = word.decode()
+    return (text if text.isalpha() else "".join([c for c in text if c.isalpha()])).lower()
 
 
 def script_of(letters: str) -> str:
     """The script of most letters of a word."""
-    if letters.isascii():
+    if letters.isascii() or max(letters) < "\u0250":
         return "latin"
     return Counter(_SCRIPTS[bisect_right(_STARTS, ord(c)) - 1][1] for c in letters).most_common(1)[0][0]
 
 
-def letter_groups(letters: str) -> list[int]:
-    """Buckets of the letter groups of a word and of the whole word."""
-    marked = f"^{letters}$"
-    found = [marked[k:k + size] for size in GROUP_SIZES for k in range(len(marked) - size + 1)]
-    return [zlib.crc32(group.encode()) % BUCKETS for group in [*found, marked + "$"]]
+def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the letter groups of all words, and the place of the word that each belongs to."""
+    codes = np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    hashes, buckets, places = np.zeros(len(codes) + 1, np.uint64), [], []
+    for size in range(1, max(GROUP_SIZES) + 1):
+        hashes = hashes[:-1] * np.uint64(0x100000001B3) + codes[size - 1:]
+        inside = word[:len(hashes)] == word[size - 1:]
+        if size in GROUP_SIZES:
+            buckets.append((hashes[inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS))
+            places.append(word[:len(hashes)][inside])
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(places)
 
 
 def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +79,13 @@ def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang, text in zip(batch.column("lang").to_pylist(), text_column(batch), strict=True):
             words.setdefault(lang, Counter()).update(alphanumeric_words(text))
         for lang, own in words.items():
-            groups, scripts = np.zeros(BUCKETS, np.int64), Counter()
-            for word, n in own.items():
-                letters = letters_of(word)
-                if letters:
-                    np.add.at(groups, letter_groups(letters), n)
-                    scripts[script_of(letters)] += n * len(letters)
+            known = [(letters, n) for letters, n in ((letters_of(word), n) for word, n in own.items()) if letters]
+            groups, scripts = np.zeros(0), Counter()
+            if known:
+                buckets, places = letter_groups([letters for letters, _ in known])
+                groups = np.bincount(buckets, np.array([n for _, n in known])[places]).astype(np.int64)
+            for letters, n in known:
+                scripts[script_of(letters)] += n * len(letters)
             at = np.flatnonzero(groups)
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang] * (len(at) + len(scripts)), pa.string()), "bucket": pa.array([*at.tolist(), *[None] * len(scripts)], pa.int32()),
@@ -97,30 +105,31 @@ class LanguageModel:
     def __getstate__(self):
         return {**self.__dict__, "_known": {}, "_scores": None}
 
-    def word_scores(self, word: bytes) -> np.ndarray:
-        """Score of a word for each language, and its number of letters; a word without letters scores 0 for all."""
-        letters = letters_of(word)
-        scores = np.zeros(len(self.languages) + 1)
-        if letters:
-            scores[:-1] = self.chances[letter_groups(letters)].sum(axis=0) * GROUP_WEIGHT
-            candidates = self.scripts.get(script_of(letters))
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
+        """Per word its score for each language and its number of letters; without letters all are 0."""
+        letters = [letters_of(word) for word in words]
+        buckets, places = letter_groups(letters)
+        found = [np.bincount(places, self.chances[buckets, k], len(words)) * GROUP_WEIGHT for k in range(len(self.languages))]
+        scores = np.column_stack([*found, [len(own) for own in letters]])
+        for k, own in enumerate(letters):
+            candidates = self.scripts.get(script_of(own)) if own else None
             if candidates is None:
                 # No language is written like this, so the word says nothing about the language.
-                scores[:-1] = 0.0
-            else:
-                scores[:-1][~candidates] = scores[:-1][candidates].min() - 2 * SWITCH_PENALTY
-            scores[-1] = len(letters)
+                scores[k, :-1] = 0.0
+            elif not candidates.all():
+                scores[k, :-1][~candidates] = scores[k, :-1][candidates].min() - 2 * SWITCH_PENALTY
         return scores
 
     def _look_up(self, words: list[bytes]) -> np.ndarray:
         if self._scores is None or len(self._known) > REMEMBERED_WORDS:
             self._known, self._scores = {}, np.zeros((1024, len(self.languages) + 1))
-        for word in set(words).difference(self._known):
-            place = len(self._known)
-            if place == len(self._scores):
-                self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
-            self._scores[place] = self.word_scores(word)
-            self._known[word] = place
+        new = [w for w in set(words) if w not in self._known]
+        if new:
+            start, end = len(self._known), len(self._known) + len(new)
+            if end > len(self._scores):
+                self._scores = np.concatenate([self._scores[:start], np.zeros((end, self._scores.shape[1]))])
+            self._scores[start:end] = self.word_scores(new)
+            self._known.update(zip(new, range(start, end), strict=True))
         return self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))]
 
     def judge(self, text: bytes | None) -> tuple[str, float, list[dict]]:
@@ -181,9 +190,9 @@ def fit_languages(labelled: DataFrame, texts: int = FIT_TEXTS) -> LanguageModel:
     languages = sorted(counted["lang"].unique())
     place = counted["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(np.int64)
     groups = counted["bucket"].notna().to_numpy()
-    counts = np.zeros((BUCKETS, len(languages)))
+    counts = np.zeros((1 << BUCKET_BITS, len(languages)))
     counts[counted["bucket"][groups].to_numpy(np.int64), place[groups]] = counted["n"][groups]
-    chances = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * BUCKETS)).astype(np.float32)
+    chances = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts))).astype(np.float32)
     written: dict[str, np.ndarray] = {}
     for script, k, n in zip(counted["script"][~groups], place[~groups], counted["n"][~groups], strict=True):
         written.setdefault(script, np.zeros(len(languages)))[k] += n

@@ -38,7 +38,7 @@ _OTHER_SPACE = re.compile(r"(?s:.)\s|^[^\S ]")
 _MARK = frozenset(".,;:!?")
 _SPACE = "▁"
 # Pieces of text whose alignment a process remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 # Links up to which a slice is spelled out.
 SHORT_SLICE = 64
 # Documents that ask together for the counts of their links.
@@ -103,12 +103,15 @@ class Aligner:
         self._first = Tokenizer.from_str(tokenizer_json)
         self._first.encode_special_tokens = True
         value = _byte_values()
-        self._first_bytes = {k: bytes(value[c] for c in entry) if all(c in value for c in entry) else entry.encode()
+        entries = {k: bytes(value[c] for c in entry) if all(c in value for c in entry) else entry.encode()
                              for entry, k in self._first.get_vocab(with_added_tokens=True).items()}
+        self._first_bytes = [entries.get(k, b"") for k in range(max(entries) + 1)]
         self._second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [self._second.id_to_piece(k) for k in range(self._second.get_piece_size())]
         self._second_bytes = [bytes([int(p[3:5], 16)]) if self._second.is_byte(k) else p.replace(_SPACE, " ").encode()
                               for k, p in enumerate(pieces)]
+        self._first_names, self._second_names = list(map(str, range(len(self._first_bytes)))), list(map(str, range(len(pieces))))
+        self._first_sizes, self._second_sizes = list(map(len, self._first_bytes)), list(map(len, self._second_bytes))
         before = json.loads(tokenizer_json).get("pre_tokenizer") or {}
         plain = [p for k, p in enumerate(pieces) if not (self._second.is_byte(k) or self._second.is_control(k) or self._second.is_unknown(k))]
         self._in_pieces = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
@@ -137,17 +140,17 @@ class Aligner:
 
     def _learn(self, pieces: list[str]) -> None:
         odd = [p for p in pieces if _OTHER_SPACE.search(p)]
-        plain = list(set(pieces).difference(odd)) if self._in_pieces else []
+        plain = [p for p in pieces if not _OTHER_SPACE.search(p)] if self._in_pieces else []
         encoded = [(plain, *self._lines(plain))] if plain else []
         for p in odd if self._in_pieces else pieces:
             encoded.append(([p], [self._first.encode(p, add_special_tokens=False).ids], [self._second.encode("a" + p)[self._lead:]]))
+        name_a, name_b, size_a, size_b = self._first_names, self._second_names, self._first_sizes, self._second_sizes
         for piece, a, b in chain.from_iterable(zip(*e, strict=True) for e in encoded):
-            a_bytes, b_bytes = [self._first_bytes[k] for k in a], [self._second_bytes[k] for k in b]
-            groups = align_tokens(a, map(len, a_bytes), b, map(len, b_bytes))
+            same = b"".join([self._first_bytes[k] for k in a]) == b"".join([self._second_bytes[k] for k in b]) == piece.encode()
+            groups = align_tokens(a, [size_a[k] for k in a], b, [size_b[k] for k in b])
             links = count_links(groups)
-            same = b"".join(a_bytes) == b"".join(b_bytes) == piece.encode()
             self._known[piece] = len(self._groups)
-            self._groups.append(";".join([f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in groups]))
+            self._groups.append(";".join([f"{','.join([name_a[k] for k in left])}|{','.join([name_b[k] for k in right])}" for left, right in groups]))
             self._counts.extend((same, len(a), len(b), len(groups), sum(links.values()), len(links), len(self._pairs)))
             self._pairs.extend(links)
             self._times.extend(links.values())
@@ -161,9 +164,9 @@ class Aligner:
         pieces = _CUT.split(whole) if self._in_pieces else [whole]
         if len(self._known) > self._remembered:
             self._forget()
-        new = set(pieces) - self._known.keys()
+        new = [p for p in set(pieces) if p not in self._known]
         if new:
-            self._learn(list(new))
+            self._learn(new)
         places = [self._known[p] for p in pieces]
         distinct, n = np.unique(places, return_counts=True)
         counts = np.frombuffer(self._counts, np.int64).reshape(-1, 7)[distinct]
