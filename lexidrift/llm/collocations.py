@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -90,14 +91,18 @@ class Runs:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         whole = self._breaks[size:] == self._breaks[:last]
         if size > 2 and self.known is not None:
-            at, pairs = self.fingerprints(2)
-            common = np.zeros(len(self.places), np.int64)
-            common[at] = np.isin(pairs, self.known)
-            found = np.concatenate([[0], np.cumsum(common)])
-            whole &= found[size - 1:][:last] - found[:last] == size - 1
+            whole &= self._common_pairs[size - 1:][:last] - self._common_pairs[:last] == size - 1
         at = np.flatnonzero(whole)
         return at, ((self._sums[at + size] - self._sums[at]) * self._inverse[at]).view(np.int64)
 
+    @cached_property
+    def _common_pairs(self) -> np.ndarray:
+        """How many frequent pairs of words start before each place."""
+        at, pairs = self.fingerprints(2)
+        common = np.zeros(len(self.places), np.int64)
+        common[at] = np.isin(pairs, self.known)
+        return np.concatenate([[0], np.cumsum(common)])
+
     def phrases(self, size: int) -> Iterator[tuple[str, bytes, int]]:
         """Language, words and count of the runs of ``size`` words with a known fingerprint, told apart by their words."""
         at, found = self.fingerprints(size)

@@ -160,19 +160,19 @@ def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     gains = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, [best]], axis=0)])
     if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty / 2:
         return np.full(len(scores), best)
-    total, cames = np.zeros(scores.shape[1]), np.empty(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    for k, row in enumerate(scores):
-        top = int(total.argmax())
-        changed = total < total[top] - penalty
-        cames[k] = np.where(changed, top, stay)
-        total = np.where(changed, total[top] - penalty, total) + row
-    path = np.empty(len(scores), np.int64)
-    at = int(total.argmax())
-    for k in range(len(scores) - 1, -1, -1):
-        path[k] = at
-        at = cames[k, at]
-    return path
+    # There are few labels, so plain lists are faster here than arrays.
+    labels = range(scores.shape[1])
+    total, cames = [0.0] * len(labels), []
+    for row in scores.tolist():
+        highest = max(total)
+        changed, top = highest - penalty, total.index(highest)
+        cames.append([top if t < changed else k for k, t in zip(labels, total, strict=True)])
+        total = [(changed if t < changed else t) + s for t, s in zip(total, row, strict=True)]
+    at, path = total.index(max(total)), []
+    for came in reversed(cames):
+        path.append(at)
+        at = came[at]
+    return np.array(path[::-1])
 
 
 def fit_languages(labelled: DataFrame, texts: int = FIT_TEXTS) -> LanguageModel:
@@ -181,9 +181,11 @@ def fit_languages(labelled: DataFrame, texts: int = FIT_TEXTS) -> LanguageModel:
     At most ``texts`` whole texts of each language are read, chosen by hash.  Rows without a
     language are left out; without any labelled row the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    ids = labelled.filter("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"), "doc_id")
-    chosen = ids.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts).select("lang", "text")
+    known = labelled.filter("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"), "doc_id")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Only ids travel to choose; there are at most ``texts`` of them for each language.
+    ids = known.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts).select("lang", "doc_id").distinct()
+    chosen = known.join(ids, ["lang", "doc_id"], "left_semi").select("lang", "text")
     counted = RunFolder(labelled.sparkSession, "language-id").keep(
         chosen.mapInArrow(_count_groups, "lang string, bucket int, script string, n long").groupBy("lang", "bucket", "script").agg(F.sum("n").alias("n")),
         "letter-groups").toPandas()
