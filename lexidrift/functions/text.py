@@ -27,8 +27,9 @@ NUMBER = r"(?<!" + WORD_CHAR + r")[0-9]+(?!" + WORD_CHAR + r")"
 SYMBOLS = r"[^a-zA-Z0-9\s]+"
 # A letter a-z repeated three or more times.
 ELONGATION = r"([a-z])\1{2,}"
-# The re-/pre- prefixes that are cut from words, and the test for a prefixed token.
-PREFIX_RUN = r"(?:\b(?:[Pp]re|[Rr]e)+-)+"
+# Prefixes cut from words: at a word boundary, one or more of 're' and 'pre' up to a hyphen.
+PREFIX_RUN = r"\b(?:re|pre|Re|Pre)+-"
+# A token that starts with a prefix and a hyphen.
 PREFIXED_TOKEN = r"^(re|pre|Re|Pre)-"
 # Word characters of the tokenizer: lower-case ASCII letters, digits and apostrophe.
 TOKEN = r"[a-z0-9']+"

@@ -2,9 +2,8 @@
 
 Text rules are Java regular expressions applied by Spark.  Word-list rules
 (slang, contractions, prefixes, elongations) work on single tokens: the text
-is exploded into ``(post_id, pos, token)`` rows, joined against the
-broadcast list, and folded back into text per post.  The fold groups by
-``post_id``, so it reuses the posts' partitioning and needs no shuffle.
+is exploded into ``(post_id, pos, token)`` rows, joined against the list, and
+folded back into text per post.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexidrift.functions import text as X
+from lexidrift.session import sized
 
 
 def normalized_columns() -> dict[str, Column]:
@@ -188,26 +188,19 @@ def _regex_step(t: DataFrame, fn) -> DataFrame:
     return _resplit(t.withColumn("tok", fn(F.col("tok"))))
 
 
-def clean_posts(norm: DataFrame, slang: DataFrame, contractions: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The two-pass cleaning of normalised posts into clean text, hashtags and slang hits.
+def clean_tokens(tokens: DataFrame, slang: DataFrame, contractions: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """What the two cleaning passes make of each distinct ``tok``: ``token, text, slang1, slang2``.
 
-    Order: hashtags are listed and markup removed; pass 1 expands slang,
-    lower-cases, removes entities and URLs, resolves prefixes, removes
-    numbers, collapses elongations, expands contractions, lower-cases and
-    replaces symbols; pass 2 expands slang, lower-cases, expands
-    contractions, resolves prefixes, removes numbers, collapses elongations
-    and replaces symbols.  No rule crosses a space, so all steps run on one
-    exploded token table (each token carries its position path) and the
-    text is folded once at the end.
+    Pass 1 expands slang, lower-cases, removes entities and URLs, resolves
+    prefixes, removes numbers, collapses elongations, expands contractions,
+    lower-cases and replaces symbols; pass 2 expands slang, lower-cases,
+    expands contractions, resolves prefixes, removes numbers, collapses
+    elongations and replaces symbols.
     """
-    hashtags = extract_hashtags(norm).groupBy("post_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "hashtag"))).alias("_h")
-    ).select("post_id", F.transform("_h", lambda x: x["hashtag"]).alias("hashtags"))
-    marked = norm.withColumn("clean_text", X.strip_mentions_and_hash(F.col("clean_text")))
-    t = explode_tokens(marked, keep=("period",)).select(
-        "post_id", "period", F.array(F.col("pos")).alias("path"),
+    t = tokens.select("tok").distinct().select(
+        F.col("tok").alias("token"), F.array(F.lit(0)).alias("path"),
         F.lit(None).cast("string").alias("hit1"), F.lit(None).cast("string").alias("hit2"), "tok",
-    ).filter(F.col("tok") != "")
+    )
 
     def slang_step(t, hit_col):
         r = lookup_replace(t, slang)
@@ -235,12 +228,31 @@ def clean_posts(norm: DataFrame, slang: DataFrame, contractions: DataFrame, dict
     t = collapse_elongation_tokens(t, dictionary)
     t = _regex_step(t, lambda c: F.regexp_replace(c, X.SYMBOLS, " "))
 
-    folded = t.groupBy("post_id").agg(F.array_sort(F.collect_list(F.struct("path", "tok", "hit1", "hit2"))).alias("_t"))
+    folded = t.groupBy("token").agg(F.array_sort(F.collect_list(F.struct("path", "tok", "hit1", "hit2"))).alias("_t"))
+    return folded.select(
+        "token", X.join_words(F.col("_t.tok")).alias("text"),
+        F.filter("_t.hit1", lambda h: h.isNotNull()).alias("slang1"), F.filter("_t.hit2", lambda h: h.isNotNull()).alias("slang2"),
+    )
+
+
+def clean_posts(norm: DataFrame, slang: DataFrame, contractions: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The two-pass cleaning of normalised posts into clean text, hashtags and slang hits.
+
+    Hashtags are listed and markup is removed; the two passes of :func:`clean_tokens`
+    follow.  No rule crosses a space, so each distinct token is cleaned once
+    and posts look their tokens up.
+    """
+    hashtags = extract_hashtags(norm).groupBy("post_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "hashtag"))).alias("_h")
+    ).select("post_id", F.transform("_h", lambda x: x["hashtag"]).alias("hashtags"))
+    marked = norm.withColumn("clean_text", X.strip_mentions_and_hash(F.col("clean_text")))
+    tokens = explode_tokens(marked).filter(F.col("tok") != "")
+    cleaned = sized(clean_tokens(tokens, slang, contractions, dictionary), "clean_tokens")
+    joined = tokens.join(cleaned, F.col("tok") == F.col("token"))
+    folded = joined.groupBy("post_id").agg(F.array_sort(F.collect_list(F.struct("pos", "text", "slang1", "slang2"))).alias("_t"))
     folded = folded.select(
         "post_id",
-        X.join_words(F.transform("_t", lambda x: x["tok"])).alias("clean_text"),
-        F.filter(F.transform("_t", lambda x: x["hit1"]), lambda h: h.isNotNull()).alias("slang1"),
-        F.filter(F.transform("_t", lambda x: x["hit2"]), lambda h: h.isNotNull()).alias("slang2"),
+        X.join_words(F.col("_t.text")).alias("clean_text"), F.flatten("_t.slang1").alias("slang1"), F.flatten("_t.slang2").alias("slang2"),
     )
     empty = F.array().cast("array<string>")
     return (

@@ -9,6 +9,8 @@ one partial row per map task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -306,3 +308,23 @@ def compare_labels(base: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("gold") == F.col("pred_base")).alias("n_gold_agree_base"),
         F.count_if(F.col("gold") == F.col("pred_enriched")).alias("n_gold_agree_enriched"),
     )
+
+
+def label_agreement(labelled: dict[str, DataFrame]) -> DataFrame:
+    """Per period and labelling method, how many posts with a given label get one, and the right one.
+
+    ``labelled`` has the scored posts of each method; posts whose given label is none of the three classes are left out.
+    """
+    parts = [scored.filter(F.col("gold").isin(0, 2, 4)).select("period", F.lit(method).alias("method"), "gold", "pred")
+             for method, scored in labelled.items()]
+    rows = reduce(DataFrame.unionByName, parts)
+    counts = rows.groupBy("period", "method").agg(
+        F.count("*").alias("n_posts"), F.count_if(F.col("pred") != 5).alias("n_labelled"), F.count_if(F.col("pred") == F.col("gold")).alias("n_correct"))
+    return counts.withColumn("accuracy", F.col("n_correct") / F.col("n_posts"))
+
+
+def author_sentiment(scored: DataFrame, posts: DataFrame) -> DataFrame:
+    """Posts of each author and period by predicted label; posts without an author are one group."""
+    labels = {"n_pos": 4, "n_neg": 0, "n_neutral": 2, "n_none": 5}
+    return scored.join(posts.select("post_id", "author"), "post_id").groupBy("period", "author").agg(
+        F.count("*").alias("n_posts"), *[F.count_if(F.col("pred") == label).alias(name) for name, label in labels.items()])

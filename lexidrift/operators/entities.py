@@ -1,15 +1,10 @@
-"""Named entities by gazetteer lookup, and context-aware part-of-speech tagging.
-
-Both replace per-row statistical models with joins against resource tables
-and windows over each post's tokens.
-"""
+"""Named entities by gazetteer lookup: joins against the phrases, then the longest match of each place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexidrift.functions.tags import pos_class
 from lexidrift.functions.text import trim_white_space
 from lexidrift.session import sized
 
@@ -70,46 +65,3 @@ def tag_entities(tokens: DataFrame, gazetteer: DataFrame, max_words: int) -> Dat
     return scanned.select("post_id", F.explode("_out").alias("_t")).select(
         "post_id", "_t.idx", "_t.word", "_t.entity_class", "_t.start"
     )
-
-
-# Suffix rules for words the tag table does not know: (suffix, tag), longest first.
-SUFFIX_TAGS = [
-    ("ness", "NN"), ("ment", "NN"), ("tion", "NN"), ("sion", "NN"), ("ity", "NN"),
-    ("ing", "VBG"), ("ed", "VBD"), ("ly", "RB"), ("est", "JJS"),
-    ("able", "JJ"), ("ible", "JJ"), ("ful", "JJ"), ("ous", "JJ"), ("ive", "JJ"), ("less", "JJ"), ("ish", "JJ"),
-    ("s", "NNS"),
-]
-MODAL_WORDS = ["can", "could", "will", "would", "shall", "should", "may", "might", "must"]
-DETERMINERS = ["the", "a", "an", "this", "that", "these", "those", "my", "your", "his", "her", "our", "their"]
-
-
-def tag_pos_in_context(tokens: DataFrame, tag_table: DataFrame) -> DataFrame:
-    """Part-of-speech tags from the tag table, suffix rules for unknown words, then context rules.
-
-    Context rules use the neighbouring token (``lag`` over the post): after
-    a modal or 'to' a noun or present-tense verb reading becomes the base
-    verb (VB); after a determiner a verb reading becomes a noun (NN).
-    ``tokens`` needs ``post_id, idx, word``.
-    """
-    known = tokens.join(tag_table.select("word", F.col("tag").alias("_known")), "word", "left")
-    suffix = None
-    for suf, tag in SUFFIX_TAGS:
-        cond = F.col("word").endswith(suf) & (F.length("word") > len(suf) + 2)
-        suffix = F.when(cond, F.lit(tag)) if suffix is None else suffix.when(cond, F.lit(tag))
-    lexical = F.coalesce(F.col("_known"), suffix.otherwise(F.lit("NN")))
-    t = known.withColumn("_lex", lexical).withColumn("_source", F.when(F.col("_known").isNotNull(), "table")
-                                                     .otherwise("suffix"))
-    w = Window.partitionBy("post_id").orderBy("idx")
-    prev_word, prev_tag = F.lag("word").over(w), F.lag("_lex").over(w)
-    after_modal = prev_word.isin(*MODAL_WORDS) | (prev_tag == "MD") | (prev_word == "to")
-    after_det = prev_word.isin(*DETERMINERS) | (prev_tag == "DT")
-    tag = (
-        F.when(after_modal & F.col("_lex").isin("NN", "VBP", "VBZ"), F.lit("VB"))
-        .when(after_det & F.col("_lex").isin("VB", "VBP"), F.lit("NN"))
-        .otherwise(F.col("_lex"))
-    )
-    out = t.withColumn("tag", tag)
-    return out.select(
-        "post_id", "idx", "word", "tag", pos_class(F.col("tag")).alias("pos_class"),
-        F.when(F.col("tag") != F.col("_lex"), "context").otherwise(F.col("_source")).alias("rule"),
-    )

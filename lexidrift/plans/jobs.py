@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexidrift.config import DEFAULT, Thresholds
+from lexidrift.functions.tags import pos_class
 from lexidrift.operators import approx as A
 from lexidrift.operators import clean as C
 from lexidrift.operators import dictionaries as D
 from lexidrift.operators import entities as E
 from lexidrift.operators import scoring as S
+from lexidrift.operators import tagging as G
 from lexidrift.operators import tokens as T
 from lexidrift.plans.corpus import Corpus
 from lexidrift.session import ensure_checkpoint_dir, new_run_dir
@@ -420,12 +422,13 @@ def compare_base_and_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.compare_labels(c.scored, c.enriched(c.learned_from_share("gold")))
 
 
-def prior_month_lexicon(c: Corpus, stored: DataFrame) -> DataFrame:
-    """For each period, the lexicon learned one month earlier: this run's gold share lexicon if that
-    month has one, else the stored 'avg' lexicon of that month.  Keyed to the period it applies to."""
-    own = c.learned_from_share("gold").select(F.add_months("period", 1).alias("period"), "word", "score")
+def prior_month_lexicon(c: Corpus, stored: DataFrame, method: str = "avg") -> DataFrame:
+    """For each period, the lexicon learned one month earlier: this run's gold lexicon by ``method`` if
+    that month has one, else the stored one of that month.  Keyed to the period it applies to."""
+    learned = (c.share if method == "avg" else c.pmi).filter("label_source = 'gold'")
+    own = learned.select(F.add_months("period", 1).alias("period"), "word", "score")
     covered = own.select("period").distinct()
-    old = stored.filter(F.col("method") == "avg").select(F.add_months("period", 1).alias("period"), "word", "score")
+    old = stored.filter(F.col("method") == method).select(F.add_months("period", 1).alias("period"), "word", "score")
     return own.unionByName(old.join(F.broadcast(covered), "period", "left_anti"))
 
 
@@ -439,6 +442,20 @@ def rescore_with_prior_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*S.SCORED_COLUMNS)
 
 
+def evaluate_lexicon_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how often the base lexicon and the two lexicons learned one month earlier agree with the given labels."""
+    c = _corpus(spark, data_dir)
+    stored = R.read_learned_lexicon(read_table(spark, data_dir, "prior_lexicon"))
+    labelled = {"base": c.scored, **{method: c.enriched(prior_month_lexicon(c, stored, method)) for method in ("avg", "pmi")}}
+    return D.label_agreement(labelled)
+
+
+def author_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's posts per month by predicted label."""
+    c = _corpus(spark, data_dir)
+    return D.author_sentiment(c.scored, c.dated)
+
+
 def rescore_with_learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-score posts with the latest stored 'avg' lexicon of an earlier month; written by period."""
     c = _clean_corpus(spark, data_dir)
@@ -504,10 +521,26 @@ def tag_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.tag_entities(c.tokens, g, int(max_words))
 
 
+def _sentence_rows(spark: SparkSession, data_dir: str, is_test: bool) -> DataFrame:
+    return read_table(spark, data_dir, "tagged_sentences").filter(F.col("is_test") == is_test)
+
+
 def tag_pos_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Part-of-speech tags of post tokens using suffix and context rules."""
-    c = _corpus(spark, data_dir)
-    return E.tag_pos_in_context(c.tokens.select("post_id", "idx", "word"), c.resources.tag_table())
+    """Part-of-speech tags of post tokens, each chosen to suit the whole post."""
+    words = _corpus(spark, data_dir).tokens.select("post_id", "idx", "word")
+    tags = G.tag_sentences(words, G.fit_tagger(_sentence_rows(spark, data_dir, False)), "post_id", "idx")
+    return words.join(tags, ["post_id", "idx"]).select("*", pos_class(F.col("tag")).alias("pos_class"))
+
+
+def compare_taggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out sentences tagged word by word and in context, by taggers that have not seen them."""
+    plain = R.fit_tag_table(_sentence_rows(spark, data_dir, False).withColumn("word", G.plain_word(F.col("word"))))
+    return G.compare_taggers(_sentence_rows(spark, data_dir, True), plain, G.fit_tagger(_sentence_rows(spark, data_dir, False)))
+
+
+def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tagger is right on held-out sentences, per true tag and overall."""
+    return G.tagger_accuracy(compare_taggers(spark, data_dir), _sentence_rows(spark, data_dir, True))
 
 
 # Written outputs -------------------------------------------------------------
@@ -526,6 +559,32 @@ def write_scored_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.write_scored_short(short_rows(_corpus(spark, data_dir)), new_run_dir(spark, "scored_short"))
 
 
+def long_rows(c: Corpus) -> DataFrame:
+    """Every scored post with its labels, tagged text and word lists; words are written word_TAG.
+
+    ``c`` must read cleaned text.  Each step's tokens are folded once per post, so no token table is joined with another.
+    """
+    tagged = F.concat_ws("_", "word", "tag")
+    final = c.token_scores.groupBy("post_id").agg(F.array_sort(F.collect_list(F.struct(
+        "idx", F.when(F.col("negated"), F.concat(F.lit("not_"), tagged)).otherwise(tagged).alias("shown"),
+        F.when(F.col("score").isNull(), tagged).alias("unknown")))).alias("_final"))
+    rare = c.pruned.filter(~F.col("kept")).groupBy("post_id").agg(F.array_sort(F.collect_list(F.struct("idx", tagged.alias("shown")))).alias("_rare"))
+    accepted, empty = F.col("reject_reason").isNull(), F.array().cast("array<string>")
+    unknown = F.filter("_final.unknown", lambda w: w.isNotNull())
+    return (c.scored.join(final, "post_id", "left").join(rare, "post_id", "left")
+            .join(c.cleaned.select("post_id", "hashtags", "slang1", "slang2"), "post_id", "left").select(
+                "post_id", "period", "gold", "pred", F.round("score", c.t.score_decimals).alias("score"), "reject_reason",
+                F.coalesce(F.when(accepted, F.array_join("_final.shown", " ")), F.lit("")).alias("text"),
+                F.coalesce(F.when(accepted, unknown), empty).alias("oov_words"),
+                *[F.coalesce(name, empty).alias(name) for name in ("hashtags", "slang1", "slang2")],
+                F.coalesce("_rare.shown", empty).alias("rare_words")))
+
+
+def write_scored_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of scored posts, from raw text to labels and word lists, written as quoted CSV by month, read back."""
+    return W.write_scored_long(long_rows(_clean_corpus(spark, data_dir)), new_run_dir(spark, "scored_long"))
+
+
 def write_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dictionaries and monthly hashtag counts written partitioned; dictionaries read back."""
     c = _corpus(spark, data_dir)
