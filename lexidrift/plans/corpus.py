@@ -155,7 +155,8 @@ class Corpus:
     # Dictionaries ----------------------------------------------------------
     @cached_property
     def oov(self) -> DataFrame:
-        return D.oov_words(self.token_scores, self.scored)
+        # Stored, as each dictionary and both label sources read it.
+        return self._keep(D.oov_words(self.token_scores, self.scored), "unknown_words")
 
     @cached_property
     def token_stats(self) -> DataFrame:

@@ -20,6 +20,7 @@ from lexidrift.operators import entities as E
 from lexidrift.operators import scoring as S
 from lexidrift.operators import tagging as G
 from lexidrift.operators import tokens as T
+from lexidrift.plans import monthly as M
 from lexidrift.plans.corpus import Corpus
 from lexidrift.session import ensure_checkpoint_dir, new_run_dir
 from lexidrift.sources import feed as FD
@@ -658,6 +659,22 @@ def refresh_touched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).join(F.broadcast(touched), "period", "left_semi").select(*D.STATS_COLUMNS)
 
 
+def update_monthly_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store all monthly outputs of the current posts, merge the feed, and redo only the months that it changed.
+
+    Returns the stored word dictionaries of all months.  A run with the ``out`` folder of an earlier one goes on from there.
+    """
+    resources = R.Resources.load(spark, data_dir)
+    before = P.deduplicate_posts(read_posts_table(spark, data_dir)).drop("n_copies", "n_versions")
+    records, _ = FD.ingest_feed(read_table(spark, data_dir, "post_feed"))
+    after = FD.upsert_posts(before, records).withColumnRenamed("arrived_at", "ingested_at").drop("source", "changed")
+    outputs = M.monthly_outputs(spark, out or new_run_dir(spark, "monthly_outputs"))
+    if not outputs.parts():
+        M.store_all_months(before, resources, outputs)
+    M.update_months(before, after, resources, outputs)
+    return outputs.read("dictionaries").select(*M.DICTIONARY_COLUMNS)
+
+
 # Large-vocabulary counting ----------------------------------------------------
 
 def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
