@@ -18,6 +18,8 @@ from lexidrift.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 SHARDS = 24
+# Labelled texts from which the words of each language are counted.
+DOMAIN_ROWS = 30_000
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +49,10 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_quality.judge_pages(read_table(spark, data_dir, "pages"), classifier)
 
 
-def labelled_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts of labelled documents with their language as the domain."""
-    known = read_table(spark, data_dir, "labels").select("doc_id")
-    return (read_table(spark, data_dir, "documents").join(known, "doc_id", "left_semi")
+def labelled_languages(spark: SparkSession, data_dir: str, rows: int = DOMAIN_ROWS) -> DataFrame:
+    """Texts of labelled documents with their language as the domain; at most ``rows`` of them, chosen by hash."""
+    known = read_table(spark, data_dir, "labels").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return (read_table(spark, data_dir, "documents").join(F.broadcast(known), "doc_id", "left_semi")
             .select("text", F.col("lang").alias("domain")))
 
 

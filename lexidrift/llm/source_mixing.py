@@ -24,7 +24,6 @@ from lexidrift.llm.storage import RunFolder
 BUCKETS = 4096
 # A document is judged as if it had at most this many words; more would make every posterior 0 or 1.
 EVIDENCE_WORDS = 20.0
-MAX_DOMAINS = 64
 MAX_ROUNDS = 60
 # Share of all wanted tokens by which the fit may miss its best answer.
 TOLERANCE = 1e-6
@@ -50,13 +49,12 @@ def _words(table: DataFrame, *keep: str) -> DataFrame:
 
 
 def fit_domains(labelled: DataFrame, folder: RunFolder) -> DomainModel:
-    """Count the words of ``labelled`` (``text``, ``domain``; rows without a domain are ignored)."""
+    """Count the words of ``labelled`` (``text``, ``domain``; rows without a domain are ignored); without any there are no domains."""
     counts = folder.keep(_words(labelled.filter("domain is not null").withColumn("domain", F.col("domain").cast("string")), "domain")
                          .groupBy("domain", "bucket").count(), "domain-words")
-    totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("count").alias("n"))
-              .orderBy("domain").limit(MAX_DOMAINS + 1).collect()}
-    if not totals or len(totals) > MAX_DOMAINS:
-        raise ValueError(f"the labelled table must have 1 to {MAX_DOMAINS} domains with words")
+    totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("count").alias("n")).collect()}
+    if not totals:
+        return DomainModel((), (), counts)
     domains = tuple(sorted(totals))
     per_bucket = [F.log((F.coalesce(F.sum(F.when(F.col("domain") == d, F.col("count"))), F.lit(0)) + 0.5)
                         / F.lit(totals[d] + 0.5 * BUCKETS)).alias(f"w{k}") for k, d in enumerate(domains)]
@@ -155,10 +153,16 @@ def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     token totals (default: ``tempered_targets`` of what ``docs`` holds).  Returns ``doc_id``,
     ``n_tokens``, ``domain`` (the likeliest), ``posterior`` (a map) and ``rate``, one row per
     distinct ``doc_id``; rows without one are ignored.  Documents without words keep a rate
-    but add no tokens.  ``lowest`` is the smallest rate allowed.
+    but add no tokens.  ``lowest`` is the smallest rate allowed.  Without labelled words there
+    are no domains to balance: every rate is 1, ``domain`` is null and ``posterior`` empty.
     """
     folder = RunFolder(docs.sparkSession, "source-mixing")
     model = fit_domains(labelled, folder)
+    if not model.domains:
+        sizes = _words(docs, "doc_id").groupBy("doc_id").agg(F.count("*").alias("n"))
+        return docs.select("doc_id").distinct().filter("doc_id is not null").join(sizes, "doc_id", "left").select(
+            "doc_id", F.coalesce("n", F.lit(0)).alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
+            F.create_map().cast("map<string,double>").alias("posterior"), F.lit(max(1.0, lowest)).alias("rate"))
     posteriors = folder.keep(domain_posteriors(docs, model), "posteriors")
     if targets is None:
         have = posteriors.agg(*[F.coalesce(F.sum(F.col("n_tokens") * F.col("posterior")[k]), F.lit(0.0))

@@ -168,7 +168,7 @@ class Encoder:
         firsts = [w.pop(0) if w else "" for w in words]
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
-        self._learn(set().union(*words) - self._known.keys())
+        self._learn({w for w in set().union(*words) if w not in self._known})
         return [self._ids(text) if as_is else np.frombuffer(
                     b"".join([self._ids(first).tobytes(), *map(self._known.__getitem__, rest)]), "<u4")
                 for text, as_is, first, rest in zip(texts, whole, firsts, words, strict=True)]

@@ -42,7 +42,6 @@ PREFIX_LENGTHS = (4, 5, 6)
 # Evidence for a lexicon entry: signed log-likelihood ratio, and share of toxic texts among those that hold it.
 MIN_EVIDENCE = 20.0
 MIN_SHARE = 0.8
-MAX_ENTRIES = 20_000
 # Labelled texts to learn from.
 FIT_ROWS = 30_000
 
@@ -159,8 +158,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn a model from ``labelled`` (``text``, ``toxic`` 0 or 1; other rows are ignored).
 
-    Entries with strong evidence for toxic texts form the lexicon (at most ``MAX_ENTRIES``,
-    best first).  Two-word phrases with an entry in them that occur almost only in clean
+    Entries with strong evidence for toxic texts form the lexicon.  Two-word phrases with an entry in them that occur almost only in clean
     texts become exceptions.  The rows to learn from should be of a bounded number, as
     ``learnable_labels`` makes them: the curve is fitted on the driver, from three numbers a
     row.  Without toxic rows the lexicon is empty and every text gets the same low score.
@@ -178,17 +176,15 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         return (rows.mapInArrow(_count(found_in), "entry string, toxic long, clean long")
                 .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
-    n, share = F.expr("toxic + clean"), F.expr("toxic / (toxic + clean)")
+    share = F.expr("toxic / (toxic + clean)")
     evidence = 2 * (F.col("toxic") * F.log(share / base)
                     + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0))
     strong = (counted(entries_of).filter((share >= MIN_SHARE) & (share > base)).withColumn("evidence", evidence)
-              .filter(F.col("evidence") >= MIN_EVIDENCE)
-              .orderBy(F.desc("evidence"), "entry").limit(MAX_ENTRIES).select("entry", "toxic", "clean").collect())
+              .filter(F.col("evidence") >= MIN_EVIDENCE).select("entry", "toxic", "clean").collect())
     weights = {r["entry"]: math.log((r["toxic"] + 0.5) / (toxic_rows + 1)) - math.log((r["clean"] + 0.5) / (clean_rows + 1))
                for r in strong}
     model = ToxicityModel({entry: weight for entry, weight in weights.items() if weight > 0})
-    harmless = (counted(_phrases_around(model)).filter((F.col("clean") >= 3) & (share < base / 2))
-                .orderBy(F.desc(n), "entry").limit(MAX_ENTRIES).select("entry").collect())
+    harmless = (counted(_phrases_around(model)).filter((F.col("clean") >= 3) & (share < base / 2)).select("entry").collect())
     model.exceptions = frozenset(r["entry"] for r in harmless)
 
     def prepare():

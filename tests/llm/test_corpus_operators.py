@@ -143,6 +143,21 @@ def test_mixing_reaches_targets(spark):
     assert used == {0: 2, 2: 1, 3: 1}
 
 
+def test_mixing_without_labels_keeps_every_document_once(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None), (3, "a")], "doc_id long, text string")
+    mixed = source_mixing.mix_sources(docs, spark.createDataFrame([("words", None)], "text string, domain string"))
+    assert sorted(tuple(r) for r in mixed.collect()) == [(1, 3, None, {}, 1.0), (2, 0, None, {}, 1.0), (3, 1, None, {}, 1.0)]
+    assert source_mixing.apply_rates(docs, mixed).count() == 3
+
+
+def test_mixing_of_many_domains(spark):
+    rows = [(k, f"only{k} " * 30, f"domain{k}") for k in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixed = source_mixing.mix_sources(docs, docs).collect()
+    assert {r["doc_id"]: r["domain"] for r in mixed} == {k: domain for k, _, domain in rows}
+    assert all(r["rate"] == pytest.approx(1, abs=0.02) for r in mixed)
+
+
 def test_mixing_rates_are_the_best_within_their_bound(spark):
     rng = np.random.default_rng(12)
     posterior = rng.dirichlet([0.3, 0.3, 0.3], 80)
