@@ -72,7 +72,7 @@ class Corpus:
         """Current posts after the two cleaning passes: clean text, hashtags and slang hits."""
         norm = self.dated.select("post_id", "period", normalize(F.col("text")).alias("clean_text"))
         lists = [self.resources.word_list(name) for name in ("slang", "contractions", "dictionary")]
-        return self._keep(clean_posts(norm, *lists), "clean_texts")
+        return clean_posts(norm, *lists)
 
     @cached_property
     def texts(self) -> DataFrame:
@@ -88,7 +88,7 @@ class Corpus:
 
     @cached_property
     def gate(self) -> DataFrame:
-        return self._keep(T.dictionary_gate(self.texts, self.tokens, self.resources.word_list("dictionary"),
+        return self._keep(T.dictionary_gate(self.dated, self.tokens, self.resources.word_list("dictionary"),
                                             self.t.min_dictionary_words), "gate")
 
     @cached_property
