@@ -1,11 +1,9 @@
 """The token chain: tagging, the dictionary gate, length and frequency filters,
 base forms, negation and stop words, and the rejection reason of every post.
 
-All steps work on a long table with one row per token, keyed by
-``(post_id, idx)``.  The posts arrive hash-partitioned by ``post_id`` (see
-:func:`lexidrift.sources.posts.deduplicate_posts`); tokens are exploded from
-them and joined only against broadcast resource tables, so the per-post
-windows and aggregates below reuse that partitioning instead of shuffling.
+All steps work on a long table with one row per token, keyed by ``(post_id, idx)``.
+Joins with word tables broadcast them if they are small; per-post windows and
+aggregates shuffle by ``post_id`` where a stored stage has lost that partitioning.
 """
 
 from __future__ import annotations

@@ -1,9 +1,8 @@
 """Language resources as typed tables: word lists, sense lexicon, tag table, lemma rules.
 
-Every resource is a DataFrame read from the given tables, never a file baked
-into the library.  Resource tables have a fixed size that does not grow with
-the corpus, so the joins against them broadcast them, after a row-count check
-(:func:`lexidrift.session.sized`).
+Every resource is a DataFrame read from the given tables, never a file baked into the
+library.  Each is stored once per run (:func:`lexidrift.session.sized`), so Spark knows its
+size in bytes and broadcasts it only if it is small.
 """
 
 from __future__ import annotations
