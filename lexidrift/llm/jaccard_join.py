@@ -5,22 +5,20 @@ with equal arrays are one node.  Nodes that may be similar meet in tiles of
 bounded size; inside a tile, bit counts of hashed bitmaps bound each pair's
 overlap from above, and sorted-array intersection decides the pairs that are left.
 
-How candidates are found without losing a pair: two sets of at most ``hi``
-elements with Jaccard similarity of at least ``t`` differ in at most
-``H = 2 * hi * (1 - t) / (1 + t)`` elements.  Dealt by hash into ``H + 1`` parts,
-they agree in at least one whole part.  Each node therefore publishes one key
-per part for its own size band, and for the next band if it is within reach of
-it; similar nodes share a key.
-
-Nodes that only quote the same long passage can share a key too.  So the nodes
-under a key first meet with their bitmaps alone, which take a twentieth of the
-room of the arrays.  Only nodes tied by pairs that the bitmaps cannot rule out
-form a group, and only within groups are arrays compared.
+How candidates are found without losing a pair: put the n-grams of every set in one
+common order.  Two sets of at least ``percent`` / 100 similarity then share one of their
+first ``n - ceil(n * percent / 100) + 1`` n-grams, ``n`` being the size of each set.  So each
+node publishes these n-grams as its keys.  The order goes from rare to common, as told by
+a table of counters of fixed size, so a passage that many documents quote is seldom a key.
+Any order gives the same result; a good one only saves work.
+
+Nodes that share a key need not be similar.  So the nodes under a key first meet with
+their bitmaps alone, which take a twentieth of the room of the arrays.  Only nodes tied by
+pairs that the bitmaps cannot rule out form a group, and only within groups are arrays compared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -28,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -38,15 +37,16 @@ from lexidrift.llm.words import text_column
 
 # Nodes on each side of a tile.  Small tiles spread a large group over many tasks.
 TILE_NODES = 128
-# Empty parts that a node may have before it publishes keys for empty parts too.
-SPARE_PARTS = 1
+# The same where only bitmaps meet.  Each further tile of a group holds its bitmaps again.
+TILE_BITMAPS = 2048
 BAND_RATIO = 1.25
+# Counters that tell how common n-grams are, and how many of them travel in one row.
+COUNTERS = 1 << 20
+COUNTERS_IN_SLICE = 1 << 14
 # Side of the nodes of a tile in which all meet all.
 WITHIN = -1
 # Bitmap words that are compared in one step.
 _WORDS_AT_ONCE = 1 << 18
-# Keys that go to Spark in one batch.
-_KEYS_AT_ONCE = 1 << 16
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -73,62 +73,66 @@ def ngram_hashes(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(total)
 
 
-class SizeBands:
-    """Size bands for one similarity threshold, ``percent`` / 100."""
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram."""
+    return ((hashes >> np.uint64(23)) & np.uint64(COUNTERS - 1)).astype(np.int64)
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.ratio = max(BAND_RATIO, 110 / percent)
-        # Below the first band only equal sets reach the threshold.
-        self.starts = [-(-(100 + percent) // (2 * (100 - percent)))] if percent < 100 else [1 << 62]
 
-    def band(self, size: int) -> int:
-        while self.starts[-1] <= size:
-            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * self.ratio)))
-        return bisect_right(self.starts, size) - 1
+def _count_ngrams(size: int):
+    """Count the n-grams of a task's texts; returns slices of the counters."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for text in text_column(batch):
+                np.add.at(counts, _counter(ngram_hashes(text, size)), 1)
+        slices = counts.reshape(-1, COUNTERS_IN_SLICE)
+        used = np.flatnonzero(slices.any(axis=1))
+        # Bytes of equal weight stand together, as most counts fill only the lowest one.
+        packed = [slices[i].view(np.uint8).reshape(-1, 4).T.tobytes() for i in used]
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(used, pa.int32()), "counts": pa.array(packed, pa.binary())})
+
+    return run
 
-    def reach(self, size: int) -> list[int]:
-        """Bands whose sets of equal or larger size can be similar to a set of this size."""
-        own = self.band(size)
-        above = own + 1
-        bands = [own] if own >= 0 else []
-        if len(self.starts) > above and 100 * size >= self.percent * self.starts[above]:
-            self.band(self.starts[above])
-            bands.append(above)
-        return bands
 
-    def parts(self, band: int) -> int:
-        largest = self.starts[band + 1] - 1
-        return 2 * largest * (100 - self.percent) // (100 + self.percent) + 1 + SPARE_PARTS
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the slices of all tasks."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, packed in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
+            planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+            sums[at] = sums.get(at, 0) + np.ascontiguousarray(planes.T).view(np.uint32)[:, 0].astype(np.float64)
+    yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": pa.array([c.tobytes() for c in sums.values()], pa.binary())})
 
 
-def part_keys(hashes: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """Keys of which any two sets at or above the threshold share at least one."""
-    found = []
-    for band in bands.reach(len(hashes)):
-        parts = bands.parts(band)
-        part = (hashes >> np.uint64(17)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        part = part[order]
-        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        sums, part = np.add.reduceat(hashes[order], starts), part[starts]
-        if parts - len(part) > SPARE_PARTS:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-            sums, part = np.r_[sums, np.zeros(len(empty), np.uint64)], np.r_[part, empty]
-        found.append(_mixed(sums + _mixed(part * _MIX[2] + np.uint64(band + 1))))
-    return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
-
-
-def _hash_texts(size: int):
-    """Size, digest and bitmap of each text's set."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bitmap", pa.binary())])
+def count_ngrams(docs: DataFrame, size: int) -> np.ndarray:
+    """How often the n-grams of each counter occur in all documents; ``COUNTERS`` numbers, whatever the input's size."""
+    slices = docs.select(F.col("text").cast("string")).mapInArrow(_count_ngrams(size), "slice int, counts binary")
+    total = np.zeros((COUNTERS // COUNTERS_IN_SLICE, COUNTERS_IN_SLICE), np.float32)
+    for row in slices.repartition("slice").mapInArrow(_add_slices, "slice int, counts binary").collect():
+        total[row["slice"]] = np.frombuffer(row["counts"], np.float64)
+    return total.ravel()
+
+
+def rare_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which any two sets at or above the threshold share at least one.
+
+    ``hashes`` is sorted, and a stable sort keeps n-grams of equal counters in that order.
+    """
+    kept = len(hashes) + 1 + (-percent * len(hashes)) // 100 if len(hashes) else 0
+    return hashes[np.argsort(common[_counter(hashes)], kind="stable")[:kept]].view(np.int64)
+
+
+def _hash_texts(size: int, percent: int, common: Broadcast):
+    """Size, digest, bitmap and keys of each text's set."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bitmap", pa.binary()),
+                        ("keys", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_column(batch), strict=True):
                 hashes = ngram_hashes(text, size)
-                rows.append((doc_id, len(hashes), _set_key(hashes), bitmap(hashes).tobytes()))
+                rows.append((doc_id, len(hashes), _set_key(hashes), bitmap(hashes).tobytes(), rare_keys(hashes, common.value, percent)))
             if rows:
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -136,33 +140,6 @@ def _hash_texts(size: int):
     return run
 
 
-def _publish_keys(size: int, percent: int):
-    """Part keys of the set of each node's text; rows of another text under the same id are left out."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = SizeBands(percent)
-
-        def published(nodes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"node": np.concatenate(nodes), "key": np.concatenate(keys)})
-
-        for batch in batches:
-            nodes, keys, waiting = [], [], 0
-            ids, set_keys = batch.column("node").to_pylist(), batch.column("set_key").to_pylist()
-            for node, set_key, text in zip(ids, set_keys, text_column(batch), strict=True):
-                hashes = ngram_hashes(text, size)
-                if _set_key(hashes) != set_key:
-                    continue
-                keys.append(part_keys(hashes, bands))
-                nodes.append(np.full(len(keys[-1]), node, np.int64))
-                waiting += len(keys[-1])
-                if waiting > _KEYS_AT_ONCE:
-                    yield published(nodes, keys)
-                    nodes, keys, waiting = [], [], 0
-            if keys:
-                yield published(nodes, keys)
-
-    return run
-
-
 def _set_key(hashes: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None
 
@@ -286,24 +263,24 @@ def _match_tile(percent: int):
     return run
 
 
-def _tiles(members: DataFrame, folder: RunFolder, name: str, percent: int) -> DataFrame:
+def _tiles(members: DataFrame, folder: RunFolder, name: str, percent: int, most: int) -> DataFrame:
     """Deal the nodes of each group into tiles, so that every pair within reach meets once.
 
     ``members`` has (node, grp, n_shingles).  A small group is one tile.  A larger one is cut into size
-    bands and each band into blocks; a tile is a pair of blocks of the same or of adjacent bands.
+    bands and each band into blocks; a tile is a pair of blocks of the same or of adjacent bands.  A block has about ``most`` nodes.
     Returns (node, tiles); each tile has its id and the side on which the node stands.
     """
-    ratio = SizeBands(percent).ratio
+    ratio = max(BAND_RATIO, 110 / percent)
     members = members.withColumn("band", F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(ratio))).cast("int"))
     blocks = members.groupBy("grp", "band").count().groupBy("grp").agg(
         F.sum("count").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("count") / TILE_NODES).cast("int")))).alias("blocks"))
+        F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("count") / most).cast("int")))).alias("blocks"))
     blocks = folder.keep(blocks, f"{name}-blocks")
     dealt = members.join(blocks, "grp").withColumn(
         "block", F.expr("int(pmod(xxhash64(node), coalesce(try_element_at(blocks, band), 1)))"))
     # Tiles by (band, block) of the one side and (band, block) of the other.
     tiles = F.expr(f"""
-        if(total <= {TILE_NODES}, array(named_struct('tile', xxhash64(grp), 'side', {WITHIN})), concat(
+        if(total <= {most}, array(named_struct('tile', xxhash64(grp), 'side', {WITHIN})), concat(
           transform(sequence(0, try_element_at(blocks, band) - 1), x -> named_struct(
             'tile', xxhash64(grp, band, least(x, block), band, greatest(x, block)),
             'side', if(x = block, {WITHIN}, int(block > x)))),
@@ -327,17 +304,15 @@ def jaccard_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     is returned with its own size but takes no part in a group of others.
     """
     folder = RunFolder(docs.sparkSession, "jaccard-join")
+    common = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs, size))
     sets = folder.keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _hash_texts(size), "doc_id long, n_shingles long, set_key binary, bitmap binary"), "sets")
+        _hash_texts(size, percent, common), "doc_id long, n_shingles long, set_key binary, bitmap binary, keys array<long>"), "sets")
 
     # One node per distinct set, named by its smallest doc_id.
     nodes = folder.keep(sets.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
-        F.first("bitmap").alias("bitmap")), "nodes")
-    # Nodes grow with the documents, so they are never sent to every task.
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    published = texts.join(nodes.select("node", "set_key").hint("merge"), "node").mapInArrow(
-        _publish_keys(size, percent), "node long, key long")
+        F.first("bitmap").alias("bitmap"), F.first("keys").alias("keys")), "nodes")
+    published = nodes.select("node", F.explode("keys").alias("key"))
 
     # Near copies share many keys; keys with the same nodes under them count once.
     under_key = Window.partitionBy("key")
@@ -345,15 +320,17 @@ def jaccard_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     met = folder.keep(published.select("node", first.alias("first"), last.alias("last"), F.xxhash64(
         first, last, F.count("*").over(under_key), F.bit_xor(F.xxhash64("node")).over(under_key)).alias("grp"))
         .filter("first <> last").select("grp", "node").distinct(), "met")
+    # Nodes grow with the documents, so they are never sent to every task.
     sized = met.join(nodes.select("node", "n_shingles").hint("merge"), "node")
-    tiles = _tiles(sized, folder, "met", percent).join(nodes.select("node", "n_shingles", "bitmap").hint("merge"), "node")
+    tiles = _tiles(sized, folder, "met", percent, TILE_BITMAPS).join(nodes.select("node", "n_shingles", "bitmap").hint("merge"), "node")
     possible = (tiles.select("node", "n_shingles", "bitmap", F.explode("tiles").alias("at"))
                 .select("node", "n_shingles", "bitmap", "at.*")
                 .repartition("tile").sortWithinPartitions("tile").mapInArrow(_possible_links(percent), "a long, b long"))
     groups = connected_components(possible, folder, "candidates")
 
     members = groups.withColumnRenamed("component", "grp").join(nodes.select("node", "n_shingles"), "node")
-    wanted = folder.keep(_tiles(members, folder, "group", percent).join(nodes.select("node", "copies", "set_key"), "node"), "wanted")
+    wanted = folder.keep(_tiles(members, folder, "group", percent, TILE_NODES).join(nodes.select("node", "copies", "set_key"), "node"), "wanted")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     with_text = texts.join(wanted.hint("merge"), "node")
     schema = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in with_text.schema])
     filled = (with_text.mapInArrow(_fill_sets(size), schema)

@@ -39,6 +39,7 @@ def test_components(spark):
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_jaccard_join(spark, monkeypatch, size, percent):
     monkeypatch.setattr(jaccard_join, "TILE_NODES", 8)
+    monkeypatch.setattr(jaccard_join, "TILE_BITMAPS", 16)
     texts = varied_texts(1, 3, 40, 120) + varied_texts(2, 20, 3, 15) + ["a b", "A  b", "a", "", None, " ", "a b c", "x " * 20000]
     # Texts of their own around one passage that all of them quote.
     passage = " ".join(f"p{k}" for k in range(100))
