@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexidrift.functions.text import trim_white_space
 from lexidrift.session import sized
 
 
+def normal_phrase(phrase: Column) -> Column:
+    """A phrase as it is matched: trimmed, lower-cased, with single spaces."""
+    return F.array_join(F.split(F.lower(trim_white_space(phrase)), r"\s+"), " ")
+
+
 def normalize_gazetteer(gazetteer: DataFrame) -> DataFrame:
     """``phrase, n_words, entity_class``: phrases trimmed, lower-cased, single-spaced; lowest class wins."""
-    words = F.split(F.lower(trim_white_space(F.col("phrase"))), r"\s+")
-    g = gazetteer.select(F.array_join(words, " ").alias("phrase"), F.size(words).alias("n_words"), "entity_class")
-    g = g.filter(F.col("phrase") != "")
+    g = gazetteer.select(normal_phrase(F.col("phrase")).alias("phrase"), "entity_class").filter(F.col("phrase") != "")
+    g = g.withColumn("n_words", F.size(F.split("phrase", " ")))
     return g.groupBy("phrase", "n_words").agg(F.min("entity_class").alias("entity_class"))
 
 

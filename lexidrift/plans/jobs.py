@@ -17,6 +17,7 @@ from lexidrift.operators import approx as A
 from lexidrift.operators import clean as C
 from lexidrift.operators import dictionaries as D
 from lexidrift.operators import entities as E
+from lexidrift.operators import names as N
 from lexidrift.operators import scoring as S
 from lexidrift.operators import tagging as G
 from lexidrift.operators import tokens as T
@@ -544,6 +545,23 @@ def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.tagger_accuracy(compare_taggers(spark, data_dir), _sentence_rows(spark, data_dir, True))
 
 
+def _longest_phrase(gazetteer: DataFrame) -> int:
+    return E.normalize_gazetteer(gazetteer).agg(F.max("n_words")).first()[0] or 1
+
+
+def find_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in held-out sentences, also those that the gazetteer lacks; a third of its phrases is withheld to measure this."""
+    known, _ = N.split_gazetteer(read_table(spark, data_dir, "gazetteer"))
+    learn, rows = (_sentence_rows(spark, data_dir, is_test).select("sentence_id", "position", "word") for is_test in (False, True))
+    return N.find_names(learn, rows, known, _longest_phrase(known))
+
+
+def unlisted_names_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the withheld gazetteer phrases that are found in held-out sentences, per class and overall."""
+    _, held_out = N.split_gazetteer(read_table(spark, data_dir, "gazetteer"))
+    return N.names_found(find_unlisted_names(spark, data_dir), held_out, _longest_phrase(held_out))
+
+
 # Written outputs -------------------------------------------------------------
 
 def short_rows(c: Corpus) -> DataFrame:
