@@ -69,6 +69,15 @@ def test_jaccard_join(spark, monkeypatch, size, percent):
         (k, len(s), find(k)) for k, s in sets.items()}
 
 
+def test_a_short_text_does_not_tie_long_ones_together():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 62, n).astype(np.uint64)) for n in (3, *[900] * 20, *[1000] * 20)]
+    sets.append(sets[5][:-10])
+    for side in (None, np.array([*[0] * 41, 1])):
+        i, j = jaccard_join.possible_pairs(np.array([len(s) for s in sets]), [jaccard_join.bitmap(s) for s in sets], 90, side)
+        assert {frozenset(pair) for pair in zip(i.tolist(), j.tolist(), strict=True)} == {frozenset((5, 41))}
+
+
 def test_jaccard_join_of_nothing(spark):
     assert jaccard_join.jaccard_join(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
