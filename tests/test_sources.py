@@ -2,12 +2,14 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
 from lexidrift.plans import jobs
 from lexidrift.sources import feed as FD
 from lexidrift.sources import resources as R
+from lexidrift.sources import store
 from lexidrift.sources.store import ingest_feed_batches
 from lexidrift.streaming import jobs as SJ
 
@@ -77,6 +79,27 @@ def test_batch_ingest_survives_restart(spark, data_root):
     assert rows_of(ingest_feed_batches(feed, out)) == expected
 
 
+def test_batches_share_passes_and_survive_a_stop(spark, monkeypatch, tmp_path):
+    lines = [(b, k, f'"0","{10 * b + k}","d","q","a","made up"' if k else "not a record") for b in range(1, 7) for k in range(3)]
+    feed = _feed(spark, lines)
+    passes, parse = [], FD.parse_lines
+
+    def counted(rows):
+        passes.append(1)
+        if len(passes) == 2:
+            raise InterruptedError
+        return parse(rows)
+
+    expected = rows_of(FD.ingest_feed(feed)[0])
+    monkeypatch.setattr(store, "LINES_AT_ONCE", 9)
+    monkeypatch.setattr(FD, "parse_lines", counted)
+    with pytest.raises(InterruptedError):
+        ingest_feed_batches(feed, str(tmp_path))
+    assert sorted(p.name for p in (tmp_path / "commits").glob("batch_id=*")) == ["batch_id=1", "batch_id=2", "batch_id=3"]
+    assert rows_of(ingest_feed_batches(feed, str(tmp_path))) == expected
+    assert len(passes) == 3 and spark.read.parquet(str(tmp_path / "quarantine")).count() == 6
+
+
 def test_word_lists_last_line_wins(spark):
     lines = spark.createDataFrame(
         [(1, "slang", 0, " Thx :: thanks \r"), (2, "slang", 1, "thx::thank you\r"), (3, "slang", 2, "thx::ta"),
