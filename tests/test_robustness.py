@@ -70,6 +70,18 @@ def test_streams_read_a_table_of_several_files(spark, data_root, tmp_path):
         assert sorted(map(tuple, job(spark, str(tmp_path)).collect()), key=repr) == sorted(map(tuple, job(spark, source).collect()), key=repr)
 
 
+def test_micro_batches_follow_bytes_not_files(spark, data_root, monkeypatch, tmp_path):
+    spark.read.parquet(f"{data_root}/sf0.001/posts.parquet").repartition(3).write.parquet(f"{tmp_path}/posts.parquet")
+    results = []
+    for limit, batches in ((streaming.BATCH_BYTES, 1), (1, 3)):
+        monkeypatch.setattr(streaming, "BATCH_BYTES", limit)
+        out = tmp_path / f"out-{batches}"
+        results.append(sorted(map(tuple, streaming.stream_daily_sentiment(spark, str(tmp_path), str(out)).collect()), key=repr))
+        stored = list((out / "keys").glob("batch=*"))
+        assert len(stored) == batches and not any(f.is_dir() for folder in stored for f in folder.iterdir())
+    assert results[0] == results[1]
+
+
 def test_a_month_that_loses_all_rows_is_emptied(spark, tmp_path):
     path = f"{tmp_path}/months"
     rows = spark.createDataFrame([("2026-01-01", 1), ("2026-02-01", 2), ("2026-03-01", 3)], "period string, n int").withColumn("period", F.to_date("period"))
