@@ -27,13 +27,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     or more.  Documents without words are all kept, and so are rows without an id.  Ids may
     repeat, with the same text or another, so rows are compared by a key of their own.
     """
-    rows = RunFolder(spark, "near-duplicates").keep(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    folder = RunFolder(spark, "near-duplicates")
+    rows = folder.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
     named = rows.filter("document.doc_id is not null")
     groups = jaccard_join.jaccard_join(named.select(F.col("row").alias("doc_id"), "document.text"), size=5, percent=80)
-    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(named.select("row", "document.doc_id"), "row")
-             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
-    return named.join(first, "row", "left_semi").unionByName(rows.filter("document.doc_id is null")).select("document.*")
+    # Only rows of groups of two or more can go, so single documents are not looked at again.
+    grouped = folder.keep(groups.filter("n_links > 0").select(F.col("doc_id").alias("row"), "component_id"), "grouped")
+    members = grouped.join(named.select("row", "document.doc_id"), "row").withColumn("place", F.struct("doc_id", "row"))
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    repeats = folder.keep(members.join(first, "component_id").filter("place > first").select("row"), "repeats")
+    return rows.join(repeats, "row", "left_anti").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
