@@ -8,7 +8,10 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -68,6 +71,20 @@ def test_equal_fingerprints_of_different_phrases_are_told_apart(spark, monkeypat
     assert sorted(collocations.Runs(row).phrases(2)) == [("en", b"alpha gamma", 2), ("en", b"delta omega", 1), ("en", b"gamma alpha", 1), ("en", b"gamma delta", 1)]
 
 
+def test_collocations_hold_few_blocks_at_once(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "ROWS_AT_ONCE", 50)
+    folder = RunFolder(spark, "few-blocks")
+    docs = spark.range(4).coalesce(1).selectExpr("'en' as lang", "concat_ws(' ', transform(sequence(1, 500000), k -> hash(k, id))) as text")
+    collocations.frequent_phrases(docs, folder, 4, 3).collect()
+    files = [pq.ParquetFile(file) for file in Path(f"{folder.path}/blocks".removeprefix("file:")).glob("*.parquet")]
+    # A reader takes a row group at a time, and a row is a whole block.
+    assert sum(file.metadata.num_rows for file in files) == 4
+    assert all(file.metadata.row_group(k).num_rows == 1 for file in files for k in range(file.num_row_groups))
+    block = pa.RecordBatch.from_pylist([{"block": 0, "langs": ["", *["en"] * 400], "words": [b".", *(b"w%d" % k for k in range(400))],
+                                         "places": b"".join(k.to_bytes(4, "little") for k in range(1, 401))}])
+    assert max(batch.num_rows for batch in collocations._count([1, 2])(iter([block]))) <= 50
+
+
 def test_collocations_without_rows(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
