@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ ENDING_WEIGHT = 0.5
 LEAST_SHARE = 0.002
 # Weights of the last two tags, the last tag and no context in the chance of the next tag.
 CONTEXT_WEIGHTS = (0.6, 0.35, 0.05)
+# Sentences that a task tags together.
+SENTENCES_AT_ONCE = 1000
 
 
 def plain_word(word: Column) -> Column:
@@ -108,46 +111,108 @@ def tag_chances(sequences: dict[tuple[str, ...], int]) -> Callable[[str, str, st
     return chance
 
 
+def _first_best(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest of each group of neighbouring values, and the first place in the group that has it."""
+    starts = np.cumsum(sizes) - sizes
+    highest = np.maximum.reduceat(values, starts)
+    hits = np.flatnonzero(values == np.repeat(highest, sizes))
+    _, first = np.unique(np.repeat(np.arange(len(sizes)), sizes)[hits], return_index=True)
+    return highest, hits[first] - starts
+
+
+def _chances_by_number(names: list[str], chance: Callable[[str, str, str], float]) -> Callable[..., np.ndarray]:
+    """``chance`` for arrays of tags given by their place in ``names``; each triple is worked out once."""
+    size = len(names)
+    known = np.full(size ** 3, np.nan)
+
+    def look_up(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        triples = (first * size + second) * size + third
+        new = np.unique(triples[np.isnan(known[triples])])
+        known[new] = [chance(names[k // size ** 2], names[k // size % size], names[k % size]) for k in new.tolist()]
+        return known[triples]
+
+    return look_up
+
+
+def best_sequences(lengths: np.ndarray, options: np.ndarray, tags: np.ndarray, weights: np.ndarray, chances: Callable[..., np.ndarray]) -> np.ndarray:
+    """The tag of every token, so that the total weight of each sentence is highest; ties go to the option listed first.
+
+    Sentences have ``lengths`` tokens, tokens have ``options``, and options have ``tags`` (numbers; 0 is the
+    start) with ``weights``.  All sentences take a step at a time together.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    lengths, starts = lengths[order], (np.cumsum(lengths) - lengths)[order]
+    # The start is one more option, the only one of the two places before a sentence.
+    tags, weights, first = np.append(tags, 0), np.append(weights, 0.0), np.cumsum(options) - options
+    k1 = k2 = np.ones(len(order), np.int64)
+    c1 = c2 = np.full(len(order), len(tags) - 1)
+    totals, offset, steps, places = np.zeros(len(order)), np.arange(len(order)), [], np.zeros(len(order), np.int64)
+    for step in range(lengths[0]):
+        n = np.searchsorted(-lengths, -step)  # sentences with a token here; the longest come first
+        token = starts[:n] + step
+        k1, k2, k3, c1, c2, c3 = k1[:n], k2[:n], options[token], c1[:n], c2[:n], first[token]
+        sizes = k1 * k2 * k3
+        s = np.repeat(np.arange(n), sizes)
+        rest, i = np.divmod(np.arange(len(s)) - np.repeat(np.cumsum(sizes) - sizes, sizes), k1[s])
+        j, k = np.divmod(rest, k3[s])
+        reached = totals[offset[s] + i * k2[s] + j] + weights[c3[s] + k] + chances(tags[c1[s] + i], tags[c2[s] + j], tags[c3[s] + k])
+        totals, back = _first_best(reached, np.repeat(k1, k2 * k3))
+        offset = np.cumsum(k2 * k3) - k2 * k3
+        steps.append((token, offset, back, k2, k3, c3))
+        places[:n] = _first_best(totals, k2 * k3)[1]
+        k1, k2, c1, c2 = k2, k3, c2, c3
+    chosen = np.zeros(len(options), np.int64)
+    following = 0
+    for token, offset, back, k2, k3, c3 in reversed(steps):
+        n = len(token)
+        if following:
+            places[:following] = before
+        j, k = np.divmod(places[:n], k3)
+        chosen[token] = tags[c3 + k]
+        before, following = back[offset + places[:n]] * k2 + j, n
+    return chosen
+
+
 def best_tags(candidates: list[list[tuple[str, float]]], chance: Callable[[str, str, str], float]) -> list[str]:
-    """The sequence with the highest total weight; each word has its tags with their weights.  Ties go to the lower tag."""
-    paths: dict[tuple[str, str], tuple[float, tuple | None]] = {(START, START): (0.0, None)}
-    for tags in candidates:
-        following: dict[tuple[str, str], tuple[float, tuple | None]] = {}
-        for (first, second), (total, path) in paths.items():
-            for tag, weight in tags:
-                reached = total + weight + chance(first, second, tag)
-                if (second, tag) not in following or reached > following[second, tag][0]:
-                    following[second, tag] = reached, (tag, path)
-        paths = following
-    path, found = max(paths.values(), key=lambda reached: reached[0])[1], []
-    while path:
-        found.append(path[0])
-        path = path[1]
-    return found[::-1]
-
-
-def tag_sentences(tokens: DataFrame, tagger: Tagger, sentence: str = "sentence_id", position: str = "position") -> DataFrame:
-    """The tag of every token in its sentence: ``sentence``, ``position``, ``tag``.
+    """The sequence with the highest total weight for one sentence; each word has its tags with their weights."""
+    names = [START, *sorted({tag for tags in candidates for tag, _ in tags} - {START})]
+    flat = [(names.index(tag), weight) for tags in candidates for tag, weight in tags]
+    numbers, weights = (np.array(column) for column in zip(*flat, strict=True))
+    found = best_sequences(np.array([len(candidates)]), np.array([len(tags) for tags in candidates]), numbers, weights, _chances_by_number(names, chance))
+    return [names[k] for k in found.tolist()]
+
+
+def tag_sentences(tokens: DataFrame, tagger: Tagger, sentence: str = "sentence_id", position: str = "position", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The tag of every token in its sentence: ``sentence``, ``position``, the columns to ``keep``, ``tag``.
 
     Without any training row every token gets the default tag.
     """
-    words = tokens.select(F.col(sentence).alias("s"), F.col(position).alias("p"), plain_word(F.col("word")).alias("word"))
-    likely = sized(candidate_tags(words, tagger), "tagger_candidates")
-    fallback = F.array(F.struct(F.lit(DEFAULT_TAG).alias("tag"), F.lit(0.0).alias("weight")))
+    names = [START, *sorted({tags[-1] for tags in tagger.sequences} | {DEFAULT_TAG})]
+    number = F.create_map(*[F.lit(x) for k, name in enumerate(names) for x in (name, k)])
+    words = tokens.select(F.col(sentence).alias("s"), F.col(position).alias("p"), F.struct(F.lit(0).alias("_"), *keep).alias("kept"), plain_word(F.col("word")).alias("word"))
+    # Tags travel as numbers, as every token brings all that may suit it.
+    likely = sized(candidate_tags(words, tagger).select("word", F.transform("tags.tag", lambda tag: number[tag]).alias("tags"), F.col("tags.weight").alias("weights")),
+                   "tagger_candidates")
+    fallback = [F.coalesce("tags", F.array(F.lit(names.index(DEFAULT_TAG)))).alias("tags"), F.coalesce("weights", F.array(F.lit(0.0))).alias("weights")]
     sentences = (words.join(likely, "word", "left").groupBy("s")
-                 .agg(F.array_sort(F.collect_list(F.struct("p", F.coalesce("tags", fallback).alias("tags")))).alias("tokens")))
+                 .agg(F.sort_array(F.collect_list(F.struct("p", *fallback, "kept"))).alias("tokens")))
     sequences = tagger.sequences
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = tag_chances(sequences)
+        chances = _chances_by_number(names, tag_chances(sequences))
         for batch in batches:
-            tags = [best_tags([[(c["tag"], c["weight"]) for c in token["tags"]] for token in tokens], chance) for tokens in batch.column("tokens").to_pylist()]
-            places = pa.array([[t["p"] for t in tokens] for tokens in batch.column("tokens").to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("s"), places, pa.array(tags, pa.list_(pa.string()))], names=["s", "places", "tags"])
-
-    schema = f"s {sentences.schema['s'].dataType.simpleString()}, places array<bigint>, tags array<string>"
-    return (sentences.mapInArrow(run, schema).select("s", F.explode(F.arrays_zip("places", "tags")).alias("_t"))
-            .select(F.col("s").alias(sentence), F.col("_t.places").cast("int").alias(position), F.col("_t.tags").alias("tag")))
+            for at in range(0, batch.num_rows, SENTENCES_AT_ONCE):
+                part = batch.slice(at, SENTENCES_AT_ONCE)
+                lengths = part.column("tokens").value_lengths().to_numpy()
+                places, tags, weights, kept = part.column("tokens").flatten().flatten()
+                found = best_sequences(lengths.astype(np.int64), tags.value_lengths().to_numpy().astype(np.int64),
+                                       tags.flatten().to_numpy().astype(np.int64), weights.flatten().to_numpy(), chances)
+                yield pa.RecordBatch.from_arrays([part.column("s").take(pa.array(np.repeat(np.arange(len(lengths)), lengths))), places, kept,
+                                                  pa.array(names).take(pa.array(found))], names=["s", "p", "kept", "tag"])
+
+    types = {name: words.schema[name].dataType.simpleString() for name in ("s", "p", "kept")}
+    return (sentences.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in types.items()) + ", tag string")
+            .select(F.col("s").alias(sentence), F.col("p").cast("int").alias(position), *[F.col(f"kept.{name}") for name in keep], "tag"))
 
 
 def compare_taggers(rows: DataFrame, tag_table: DataFrame, tagger: Tagger) -> DataFrame:

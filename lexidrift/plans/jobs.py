@@ -530,8 +530,8 @@ def _sentence_rows(spark: SparkSession, data_dir: str, is_test: bool) -> DataFra
 def tag_pos_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part-of-speech tags of post tokens, each chosen to suit the whole post."""
     words = _corpus(spark, data_dir).tokens.select("post_id", "idx", "word")
-    tags = G.tag_sentences(words, G.fit_tagger(_sentence_rows(spark, data_dir, False)), "post_id", "idx")
-    return words.join(tags, ["post_id", "idx"]).select("*", pos_class(F.col("tag")).alias("pos_class"))
+    tags = G.tag_sentences(words, G.fit_tagger(_sentence_rows(spark, data_dir, False)), "post_id", "idx", ("word",))
+    return tags.select("*", pos_class(F.col("tag")).alias("pos_class"))
 
 
 def compare_taggers(spark: SparkSession, data_dir: str) -> DataFrame:

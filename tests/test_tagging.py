@@ -5,6 +5,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,19 @@ def test_best_tags_match_the_best_of_all_sequences():
         assert tagging.best_tags(words, chance) == [t for t, _ in best]
 
 
+def test_sentences_tagged_together_get_the_tags_they_get_alone():
+    rng = random.Random(5)
+    names = [tagging.START, "DT", "NN", "VB"]
+    chance = tagging.tag_chances({t: rng.randrange(1, 9) for n in (1, 2, 3) for t in itertools.product(names, repeat=n) if t[-1] != tagging.START})
+    # Whole weights make many sequences equally good.
+    texts = [[[(t, float(rng.randrange(2))) for t in sorted(rng.sample(names[1:], rng.randrange(1, 4)))] for _ in range(rng.randrange(1, 9))] for _ in range(60)]
+    words = [word for text in texts for word in text]
+    together = tagging.best_sequences(
+        np.array([len(text) for text in texts]), np.array([len(word) for word in words]), np.array([names.index(t) for word in words for t, _ in word]),
+        np.array([weight for word in words for _, weight in word]), tagging._chances_by_number(names, chance))
+    assert [names[k] for k in together] == [tag for text in texts for tag in tagging.best_tags(text, chance)]
+
+
 def test_chances_blend_long_and_short_contexts():
     chance = tagging.tag_chances({("NN",): 3, ("VB",): 1, ("DT", "NN"): 2, ("^", "DT", "NN"): 1})
     assert chance("^", "DT", "NN") == pytest.approx(math.log(0.6 + 0.35 + 0.05 * 3 / 4))
