@@ -143,3 +143,14 @@ def test_streaming_counts_equal_batch_counts(spark, data_root):
 def test_streaming_dictionaries_equal_batch(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert rows_of(SJ.stream_monthly_dictionaries(spark, d)) == rows_of(jobs.oov_post_stats(spark, d))
+
+
+def test_fields_at_the_ends_of_a_line(spark):
+    lines = [(1, 0, ',108,d,"a, ""b""",,'), (1, 1, '"",109,"","","x",""""')]
+    rows = FD.parse_lines(_feed(spark, lines)).orderBy("line_no").select("reason", "gold", "post_id", "post_date", "query", "author", "text").collect()
+    assert [tuple(r) for r in rows] == [(None, None, 108, "d", 'a, "b"', "", ""), (None, None, 109, "", "", "x", '"')]
+
+
+def test_each_line_is_matched_once(spark, capsys):
+    FD.typed_records(FD.parse_lines(_feed(spark, LINES))).explain()
+    assert capsys.readouterr().out.count("regexp_extract") == 1
