@@ -154,3 +154,17 @@ def test_fields_at_the_ends_of_a_line(spark):
 def test_each_line_is_matched_once(spark, capsys):
     FD.typed_records(FD.parse_lines(_feed(spark, LINES))).explain()
     assert capsys.readouterr().out.count("regexp_extract") == 1
+
+
+
+
+def test_merged_posts_are_stored_before_months_are_compared(spark, tmp_path, capsys):
+    posts = spark.sql("select 1L as post_id, 4 as gold, '2026-01-01T00:00:00Z' as post_date, 'q' as query, 'a' as author, 'x' as text, "
+                      "timestamp'2026-01-01 00:01:00' as ingested_at")
+    posts.write.parquet(str(tmp_path / "posts.parquet"))
+    _feed(spark, LINES).write.parquet(str(tmp_path / "post_feed.parquet"))
+    before, after = jobs._posts_before_and_after_feed(spark, str(tmp_path))
+    assert (before.count(), after.count()) == (1, 5)
+    capsys.readouterr()
+    after.explain()
+    assert "Aggregate" not in capsys.readouterr().out
