@@ -11,6 +11,7 @@ from lexidrift.sources import feed as FD
 from lexidrift.sources import resources as R
 from lexidrift.sources import store
 from lexidrift.sources.store import ingest_feed_batches
+from lexidrift.sources.writers import replace_periods
 from lexidrift.streaming import jobs as SJ
 
 FEED = "line_id long, batch_id long, line_no int, received_at timestamp, line string"
@@ -157,6 +158,20 @@ def test_each_line_is_matched_once(spark, capsys):
 
 
 
+def test_replaced_periods_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    periods = spark.sql("select date'2026-01-01' as period union all select date'2026-02-01'")
+    rows = spark.sql("select date'2026-01-01' as period, 'w' as word").mapInPandas(count, "period date, word string")
+    replace_periods(rows, periods, str(tmp_path / "words"))
+    assert computed.value == 1
+    assert [r["word"] for r in spark.read.parquet(str(tmp_path / "words")).collect()] == ["w"]
+
 
 def test_merged_posts_are_stored_before_months_are_compared(spark, tmp_path, capsys):
     posts = spark.sql("select 1L as post_id, 4 as gold, '2026-01-01T00:00:00Z' as post_date, 'q' as query, 'a' as author, 'x' as text, "
