@@ -32,7 +32,12 @@ def parse_post_date(col: Column) -> Column:
     is recognised by one full-match test; its fields sit at fixed positions,
     so they are cut out with ``substring`` rather than further regex work.
     """
-    s = F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    trimmed = F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    # As the variable of a function the string is trimmed once, not once for each field.
+    return F.get(F.transform(F.array(trimmed), _parse_trimmed), F.lit(0))
+
+
+def _parse_trimmed(s: Column) -> Column:
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.substring(s, 5, 3))
     zone = F.substring(s, F.lit(21), F.length(s) - 25)
     offset = F.coalesce(*[F.when(zone == z, F.lit(off)) for z, off in ZONE_OFFSETS.items()])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from lexidrift.functions.dates import parse_post_date
 from lexidrift.plans import jobs
 from lexidrift.sources import feed as FD
 from lexidrift.sources import resources as R
@@ -157,6 +158,10 @@ def test_each_line_is_matched_once(spark, capsys):
     assert capsys.readouterr().out.count("regexp_extract") == 1
 
 
+def test_a_date_is_trimmed_once(spark, capsys):
+    spark.range(1).select(parse_post_date(F.col("id").cast("string")).alias("ts")).explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
+
 
 def test_replaced_periods_are_computed_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
