@@ -18,7 +18,7 @@ from lexidrift.operators import dictionaries as D
 from lexidrift.operators import scoring as S
 from lexidrift.operators import tokens as T
 from lexidrift.operators.clean import clean_posts
-from lexidrift.session import new_run_dir
+from lexidrift.session import new_run_dir, stored_in_buckets
 from lexidrift.sources.posts import deduplicate_posts, with_period
 from lexidrift.sources.resources import Resources
 from lexidrift.sources.tables import read_posts_table
@@ -49,6 +49,10 @@ class Corpus:
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def _keep_by_post(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a stage in buckets of post ids, so that no later step by post shuffles its rows."""
+        return stored_in_buckets(df, f"corpus/{name}", "post_id") if self.materialize else df
+
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT, clean: bool = False) -> "Corpus":
         """The corpus of the ``posts`` table in ``data_dir`` with the resources stored beside it."""
@@ -65,7 +69,7 @@ class Corpus:
     @cached_property
     def dated(self) -> DataFrame:
         """Current posts with ``ts`` and ``period``."""
-        return self._keep(with_period(self.current), "posts")
+        return self._keep_by_post(with_period(self.current), "posts")
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -84,12 +88,12 @@ class Corpus:
     # Tokens --------------------------------------------------------------
     @cached_property
     def tokens(self) -> DataFrame:
-        return self._keep(T.tag_pos(self.texts, self.resources.tag_table()), "tokens")
+        return self._keep_by_post(T.tag_pos(self.texts, self.resources.tag_table()), "tokens")
 
     @cached_property
     def gate(self) -> DataFrame:
-        return self._keep(T.dictionary_gate(self.dated, self.tokens, self.resources.word_list("dictionary"),
-                                            self.t.min_dictionary_words), "gate")
+        return self._keep_by_post(T.dictionary_gate(self.dated, self.tokens, self.resources.word_list("dictionary"),
+                                                    self.t.min_dictionary_words), "gate")
 
     @cached_property
     def length_ok(self) -> DataFrame:
@@ -102,7 +106,7 @@ class Corpus:
 
     @cached_property
     def pruned(self) -> DataFrame:
-        return self._keep(T.prune_rare_words(self.length_ok, self.frequencies, self.t.min_word_count), "pruned")
+        return self._keep_by_post(T.prune_rare_words(self.length_ok, self.frequencies, self.t.min_word_count), "pruned")
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -127,7 +131,7 @@ class Corpus:
 
     @cached_property
     def marked(self) -> DataFrame:
-        return self._keep(T.mark_stop_words(self.negated, self.resources.word_list("stop_words")), "marked")
+        return self._keep_by_post(T.mark_stop_words(self.negated, self.resources.word_list("stop_words")), "marked")
 
     @cached_property
     def final(self) -> DataFrame:
@@ -145,7 +149,7 @@ class Corpus:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return S.score_posts(self.reasons, self.token_scores, self.t.score_decimals)
+        return self._keep_by_post(S.score_posts(self.reasons, self.token_scores, self.t.score_decimals), "scored")
 
     def enriched(self, learned: DataFrame) -> DataFrame:
         """Posts re-scored with ``learned`` (``period, word, score``) blended into the base scores."""
@@ -156,7 +160,7 @@ class Corpus:
     @cached_property
     def oov(self) -> DataFrame:
         # Stored, as each dictionary and both label sources read it.
-        return self._keep(D.oov_words(self.token_scores, self.scored), "unknown_words")
+        return self._keep_by_post(D.oov_words(self.token_scores, self.scored), "unknown_words")
 
     @cached_property
     def token_stats(self) -> DataFrame:

@@ -23,7 +23,7 @@ from lexidrift.operators import tagging as G
 from lexidrift.operators import tokens as T
 from lexidrift.plans import monthly as M
 from lexidrift.plans.corpus import Corpus
-from lexidrift.session import ensure_checkpoint_dir, new_run_dir, stored
+from lexidrift.session import new_run_dir, stored, stored_in_buckets
 from lexidrift.sources import feed as FD
 from lexidrift.sources import posts as P
 from lexidrift.sources import resources as R
@@ -489,23 +489,24 @@ def sentiment_bearing_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_training_lexicon(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
     """Alternate learning a share lexicon from predicted labels and re-scoring, until labels settle.
 
-    Each round's labels are checkpointed to the shared folder, so the plan
-    does not grow with the rounds and a lost executor recomputes one round
-    at most.
+    Each round's labels are stored in the shared folder, so the plan does not
+    grow with the rounds and a lost executor recomputes one round at most.
+    Everything that the rounds join lies in buckets of post ids.
     """
-    ensure_checkpoint_dir(spark)
     c = _corpus(spark, data_dir)
-    reasons = c.reasons.checkpoint()
-    with_base = S.base_scores(c.final, c.resources.base_lexicon(), c.corpus_lemmas).checkpoint()
-    initial = c.scored.select("post_id", "period", "gold", "pred").checkpoint()
-    oov = D.oov_words(c.token_scores, c.scored).select("post_id", "period", "word", "tag", "gold").checkpoint()
+    reasons = c.scored.select("post_id", "period", "gold", "reject_reason")
+    with_base = stored_in_buckets(S.base_scores(c.final, c.resources.base_lexicon(), c.corpus_lemmas).select(
+        "post_id", "period", "word", "tag", "pos_class", "negated", "base"), "self_training/tokens", "post_id")
+    initial = c.scored.select("post_id", "period", "gold", "pred")
+    oov = c.oov.select("post_id", "period", "word", "tag", "gold")
     labels, rounds = initial, 0
     for r in range(1, max_rounds + 1):
         stats = D.oov_post_stats(oov.join(labels.select("post_id", "pred"), "post_id"))
-        lex = D.share_lexicon(stats.filter(F.col("label_source") == "pred"), c.t.min_each_class).select(
-            "period", "word", "score")
+        lex = stored(D.share_lexicon(stats.filter(F.col("label_source") == "pred"), c.t.min_each_class).select(
+            "period", "word", "score"), "self_training/lexicon")
         tokens = S.blend_scores(with_base, lex, c.t.blend_alpha)
-        new = S.score_posts(reasons, tokens, c.t.score_decimals).select("post_id", "period", "gold", "pred").checkpoint()
+        new = stored_in_buckets(S.score_posts(reasons, tokens, c.t.score_decimals).select("post_id", "period", "gold", "pred"),
+                                "self_training/labels", "post_id")
         changed = new.alias("n").join(labels.alias("o"), "post_id").filter(F.col("n.pred") != F.col("o.pred")).count()
         labels, rounds = new, r
         if changed == 0:

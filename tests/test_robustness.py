@@ -6,7 +6,7 @@ from lexidrift.operators.clean import clean_posts
 from lexidrift.operators.ranking import rank_within_groups
 from lexidrift.operators.tokens import prune_rare_words
 from lexidrift.plans.corpus import Corpus
-from lexidrift.session import sized
+from lexidrift.session import sized, stored_in_buckets
 from lexidrift.sources.feed import read_posts
 from lexidrift.sources.resources import Resources
 from lexidrift.sources.writers import replace_periods
@@ -102,3 +102,18 @@ def test_pipeline_tokens_come_from_cleaned_text(spark, data_root):
 def test_large_resource_tables_are_stored_by_several_tasks(spark):
     stored = sized(spark.range(0, 1000, 1, 4), "numbers")
     assert stored.count() == 1000 and len(stored.inputFiles()) == 4
+
+
+def test_steps_by_post_read_stored_stages_without_a_shuffle(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    c = Corpus(spark.read.parquet(f"{source}/posts.parquet").limit(50), Resources.load(spark, source))
+    for steps in (c.gate.join(c.tokens, "post_id"), c.negated, c.reasons, c.token_scores.join(c.scored, "post_id")):
+        steps.collect()
+        assert "Exchange hashpartitioning(post_id" not in steps._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_stored_in_buckets_keep_every_row_and_leave_no_catalog_entry(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b")], "k int, v string")
+    back = stored_in_buckets(rows, "rows", "k")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("lexidrift_")]
