@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexidrift.session import ensure_checkpoint_dir
+from lexidrift.session import stored
 
 
 def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
@@ -23,17 +23,16 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
     arbitrary ranks otherwise).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    sliced = (
+    # Slices are cut at sampled bounds: sizes and positions must come from one and the same cut, so it is stored.
+    sliced = stored(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
         # Position inside the slice: the low 33 bits of the increasing id.
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("long"), 33))
-        # Slices are cut at sampled bounds: sizes and positions must come from one and the same cut.
-        .checkpoint()
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("long"), 33)),
+        "slices",
     )
     slices = sliced.groupBy("_slice", *groups).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size")
