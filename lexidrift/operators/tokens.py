@@ -142,10 +142,12 @@ def lemmatize(pruned: DataFrame, lookup: DataFrame, min_len: int = 3) -> DataFra
 def normalize_negators(tokens: DataFrame) -> DataFrame:
     """Rewrite 'none of', 'none' and 'no' as the two tokens not/RB any/DT; renumber ``idx``."""
     w = _by_post()
-    prev = F.lag("word").over(w)
-    marked = tokens.withColumn("_drop", (F.col("word") == "of") & F.coalesce(prev == "none", F.lit(False)))
-    kept = marked.filter(~F.col("_drop"))
     is_neg = F.col("word").isin("none", "no")
+    dropped = (F.col("word") == "of") & F.coalesce(F.lag("word").over(w) == "none", F.lit(False))
+    width = F.when(F.col("_drop"), 0).when(is_neg, 2).otherwise(1)
+    # How many tokens stand before this one afterwards: both windows share one sort.
+    before = F.coalesce(F.sum(width).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = tokens.withColumn("_drop", dropped).withColumn("_start", before).filter(~F.col("_drop"))
 
     def part(sub, word, tag, cls):
         return F.struct(F.lit(sub).alias("sub"), word.alias("word"), tag.alias("tag"), cls.alias("pos_class"))
@@ -154,11 +156,9 @@ def normalize_negators(tokens: DataFrame) -> DataFrame:
         is_neg,
         F.array(part(0, F.lit("not"), F.lit("RB"), F.lit("r")), part(1, F.lit("any"), F.lit("DT"), F.lit("other"))),
     ).otherwise(F.array(part(0, F.col("word"), F.col("tag"), F.col("pos_class"))))
-    exploded = kept.select("post_id", "idx", "period", "gold", F.explode(parts).alias("_p"))
-    renum = Window.partitionBy("post_id").orderBy("idx", "_p.sub")
+    exploded = placed.select("post_id", "_start", "period", "gold", F.explode(parts).alias("_p"))
     return exploded.select(
-        "post_id",
-        (F.row_number().over(renum) - 1).cast("int").alias("idx"),
+        "post_id", (F.col("_start") + F.col("_p.sub")).cast("int").alias("idx"),
         "period", "gold", F.col("_p.word").alias("word"), F.col("_p.tag").alias("tag"),
         F.col("_p.pos_class").alias("pos_class"),
     )
